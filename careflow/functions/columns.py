@@ -19,7 +19,7 @@ def parse_day(c: str | Column) -> Column:
     Leading and trailing blanks are ignored; impossible dates such as 31/02 are null.
     """
     text = F.trim(col(c))
-    return F.coalesce(F.try_to_date(text, F.lit(DAY_FIRST)), F.try_to_date(text, F.lit(ISO_DAY)))
+    return F.coalesce(F.try_to_date(text, DAY_FIRST), F.try_to_date(text, ISO_DAY))
 
 
 def format_day(c: str | Column) -> Column:
