@@ -372,3 +372,17 @@ def run_status_listing(spark: SparkSession, root: str, cycle: int = 1, departmen
     listing = status_listing(load(spark, root, "deliveries"), cycle, department, site, mode, term)
     export_csv(listing, out_path or fresh_folder(spark, "status-listing"))
     return listing
+
+
+def approx_patients_per_centre(deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct patients per (site, cycle) over the whole history.
+
+    HyperLogLog++ sketches merge across tasks, so a hot site costs one sketch per
+    task rather than a shuffle of its patient ids; small groups are counted exactly
+    by the sketch's sparse mode."""
+    return (deliveries.where(F.col("location").isNotNull()).groupBy("location", "cycle")
+            .agg(F.approx_count_distinct("uhid", rsd).alias("patients")))
+
+
+def run_approx_patients_per_centre(spark: SparkSession, root: str) -> DataFrame:
+    return approx_patients_per_centre(load(spark, root, "deliveries"))
