@@ -19,24 +19,37 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
-def _versions(spark: SparkSession, table_root: str) -> list[int]:
+def _version_of(name: str) -> int | None:
+    """Version number of a folder named ``v-<n>`` or ``v-<n>-<attempt>``."""
+    if not name.startswith("v-"):
+        return None
+    digits = name[2:].split("-", 1)[0]
+    return int(digits) if digits.isdigit() else None
+
+
+def _complete(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
+    """(version, folder name) of every complete version, oldest first."""
     fs, root, jvm = _fs(spark, table_root)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
+        v = _version_of(name)
+        if v is not None and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((v, name))
     return sorted(found)
 
 
+def _versions(spark: SparkSession, table_root: str) -> list[int]:
+    return [v for v, _ in _complete(spark, table_root)]
+
+
 def _all_versions(spark: SparkSession, table_root: str) -> list[int]:
     fs, root, _ = _fs(spark, table_root)
     if not fs.exists(root):
         return []
-    return sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(root)
-                  if s.getPath().getName().startswith("v-"))
+    return sorted(v for v in (_version_of(s.getPath().getName()) for s in fs.listStatus(root)) if v is not None)
 
 
 def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = None,
@@ -55,9 +68,30 @@ def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = Non
     return path
 
 
+def publish_batch(df: DataFrame, table_root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as version ``batch_id + 1`` unless that version is already complete.
+
+    Streaming sinks call this from ``foreachBatch``: a micro-batch replayed after a
+    failure finds its version complete and writes nothing, so each batch lands exactly
+    once. An attempt that died half-way left an incomplete folder; the retry writes a
+    new attempt folder beside it, and readers only see complete ones."""
+    import uuid
+    spark = df.sparkSession
+    version = batch_id + 1
+    for v, name in _complete(spark, table_root):
+        if v == version:
+            return f"{table_root.rstrip('/')}/{name}"
+    path = f"{table_root.rstrip('/')}/v-{version:08d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
 def latest_path(spark: SparkSession, table_root: str) -> str | None:
-    versions = _versions(spark, table_root)
-    return f"{table_root.rstrip('/')}/v-{versions[-1]:08d}" if versions else None
+    complete = _complete(spark, table_root)
+    return f"{table_root.rstrip('/')}/{complete[-1][1]}" if complete else None
 
 
 def read_latest(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
@@ -89,7 +123,7 @@ def load_state(spark: SparkSession, state_root: str) -> dict | None:
     if not versions:
         return None
     fs, root, jvm = _fs(spark, state_root)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, f"v-{versions[-1]:08d}/state.json"))
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(latest_path(spark, state_root), "state.json"))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     text = reader.readLine()
     reader.close()
