@@ -6,8 +6,9 @@ training data, from one aggregation). For any x and q, |u.x - u.q| <= |x - q|, s
 training point can only be among q's k nearest if its projection lies within r_q of
 q's, where r_q is any upper bound on q's k-th neighbour distance. The search is:
 
-1. bucket the projections; join each test point with its own bucket (widening the
-   ring of buckets for points that found fewer than k) to get an upper bound r_q;
+1. bucket the projections; from the bucket histogram find, per bucket, the
+   smallest ring of buckets holding k training rows; join each test point with its
+   ring to get an upper bound r_q on its k-th neighbour distance;
 2. join each test point with every bucket its band [u.q - r_q, u.q + r_q] touches,
    keep candidates inside the band, compute exact distances, and keep the k nearest
    per test point (ties by smaller training id).
@@ -25,6 +26,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 from careflow.operators.linear import sufficient_statistics
 
 
+# Cap on projection buckets: the bucket histogram and ring table stay this small
+# whatever the number of training rows.
+MAX_BUCKETS = 100_000
+
+
 def _principal_axis(train: DataFrame, features: list[str]) -> np.ndarray:
     with_one = train.withColumn("_one", F.lit(0.0))
     _, _, _, cov, _ = sufficient_statistics(with_one, features, "_one")
@@ -62,38 +68,42 @@ def nearest(train: DataFrame, test: DataFrame, features: list[str], k: int, key:
     if n == 0:
         raise ValueError("no training rows")
     per_bucket = target_per_bucket or 4 * k
-    width = max((stats["hi"] - stats["lo"]) * per_bucket / n, 1e-9)
+    buckets = int(min(max(1, n // per_bucket), MAX_BUCKETS))
+    width = max((stats["hi"] - stats["lo"]) / buckets, 1e-9)
 
     tr_b = tr.withColumn("b", F.floor(F.col("t_p") / width).cast("bigint"))
     q_b = te.withColumn("qb", F.floor(F.col("q_p") / width).cast("bigint"))
+    min_b = math.floor(stats["lo"] / width)
+    max_b = math.floor(stats["hi"] / width)
 
-    # Phase 1: an upper bound on each test point's k-th distance from nearby buckets.
-    bounds = None
-    remaining = q_b
-    ring = 0
-    while True:
-        probe = remaining.withColumn("b", F.explode(F.sequence(F.col("qb") - ring, F.col("qb") + ring)))
-        cand = probe.join(tr_b, "b").withColumn("_d2", _sq_distance(features))
-        ranked = cand.withColumn("_rank", F.row_number().over(
-            Window.partitionBy("q_key").orderBy(F.col("_d2"), F.col("t_key"))))
-        kth = ranked.where(F.col("_rank") == k).select("q_key", F.sqrt(F.col("_d2")).alias("r"))
-        found = kth.cache()
-        bounds = found if bounds is None else bounds.unionByName(found)
-        remaining = remaining.join(found, "q_key", "left_anti").cache()
-        if remaining.isEmpty():
-            break
-        if (2 * ring + 1) * width > (stats["hi"] - stats["lo"]) + width:
-            # The ring covers every bucket: all training rows are candidates.
-            everything = remaining.withColumn("r", F.lit(float("inf"))).select("q_key", "r")
-            bounds = bounds.unionByName(everything)
-            break
-        ring = max(1, 2 * ring)
+    # Phase 1: the smallest ring of buckets around each bucket that holds k training
+    # rows, from the bucket histogram (at most MAX_BUCKETS rows); then an upper bound
+    # on each test point's k-th distance from the rows in its ring.
+    hist = dict((r["b"], r["count"]) for r in tr_b.groupBy("b").count().collect())
+    counts = np.array([hist.get(b, 0) for b in range(min_b, max_b + 1)])
+    prefix = np.concatenate([[0], np.cumsum(counts)])
+    rings = []
+    for i in range(len(counts)):
+        lo_r, hi_r = 0, len(counts)
+        while lo_r < hi_r:
+            mid = (lo_r + hi_r) // 2
+            if prefix[min(len(counts), i + mid + 1)] - prefix[max(0, i - mid)] >= min(k, n):
+                hi_r = mid
+            else:
+                lo_r = mid + 1
+        rings.append((min_b + i, int(lo_r)))
+    ring_df = F.broadcast(train.sparkSession.createDataFrame(rings, "rb bigint, ring int"))
+    anchored = q_b.withColumn("rb", F.least(F.greatest(F.col("qb"), F.lit(min_b)), F.lit(max_b)))
+    probe = (anchored.join(ring_df, "rb")
+             .withColumn("b", F.explode(F.sequence(F.col("rb") - F.col("ring"), F.col("rb") + F.col("ring")))))
+    cand = probe.join(tr_b, "b").withColumn("_d2", _sq_distance(features))
+    ranked = cand.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("q_key").orderBy(F.col("_d2"), F.col("t_key"))))
+    bounds = ranked.where(F.col("_rank") == min(k, n)).select("q_key", F.sqrt(F.col("_d2")).alias("r"))
 
     # Phase 2: exact search inside each test point's band.
     lo_b = F.floor((F.col("q_p") - F.col("r")) / width).cast("bigint")
     hi_b = F.floor((F.col("q_p") + F.col("r")) / width).cast("bigint")
-    min_b = math.floor(stats["lo"] / width)
-    max_b = math.floor(stats["hi"] / width)
     banded = (q_b.join(bounds, "q_key")
               .withColumn("b", F.explode(F.sequence(F.greatest(lo_b, F.lit(min_b)), F.least(hi_b, F.lit(max_b))))))
     cand = (banded.join(tr_b, "b").where(F.abs(F.col("t_p") - F.col("q_p")) <= F.col("r") + 1e-9)

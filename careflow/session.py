@@ -22,10 +22,16 @@ BASE_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "12g"
+
+
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "careflow", extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
+    if master and master.startswith("local"):
+        # Local mode runs every task in the driver JVM, so its heap is the executor memory.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     if master:
