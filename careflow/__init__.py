@@ -1,4 +1,4 @@
-"""careflow: Spark jobs for a medicine home-delivery service and its analysis notebooks.
+"""careflow: Spark jobs for a medicine home-delivery service and its data analyses.
 
 The package is organised by role:
 

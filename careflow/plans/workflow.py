@@ -350,7 +350,7 @@ FROM roster r LEFT JOIN (SELECT patient_name, max(cycle) AS max_cycle FROM deliv
 """
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 def _day_sql(default: str = "DATE '2025-12-31'", column: str = "entered_date") -> str:
     t = f"trim({column})"
