@@ -22,6 +22,11 @@ def parse_day(c: str | Column) -> Column:
     return F.coalesce(F.try_to_date(text, DAY_FIRST), F.try_to_date(text, ISO_DAY))
 
 
+def utc_day(c: str | Column) -> Column:
+    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(c)) / 86400).cast("int"))
+
+
 def format_day(c: str | Column) -> Column:
     """Day-first text as shown to users."""
     return F.date_format(col(c), "dd/MM/yyyy")

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from careflow.functions.columns import blank_missing, differs, is_missing, month_name, not_in, parse_day
+from careflow.functions.columns import blank_missing, differs, is_missing, month_name, not_in, parse_day, utc_day
 from careflow.operators.edits import merge_changes
 from careflow.operators.ordering import with_row_number
 from careflow.plans.workflow import booking_candidates
@@ -39,7 +39,7 @@ def _e(c: str) -> Column:
 
 
 def _day() -> Column:
-    return F.coalesce(parse_day(_e("entered_date")), F.to_date(_e("entered_at")))
+    return F.coalesce(parse_day(_e("entered_date")), utc_day(_e("entered_at")))
 
 
 def stage_rules() -> dict:
@@ -178,7 +178,7 @@ def replay_bookings(deliveries: DataFrame, bookings: DataFrame, roster: DataFram
     nth = Window.partitionBy("patient_name").orderBy("entered_at", "edit_id")
     rows = (ok.join(history.select("uhid", "max_cycle"), "uhid")
             .withColumn("cycle", (F.coalesce("max_cycle", F.lit(1)) + F.row_number().over(nth)).cast("int")))
-    day = F.coalesce(parse_day("entered_date"), F.to_date("entered_at"))
+    day = F.coalesce(parse_day("entered_date"), utc_day("entered_at"))
     out = rows.select(
         "uhid", "cycle", "patient_name", "mobile", "doctor_name", F.lit("Booked").alias("booking_status"),
         day.alias("booking_date"), month_name(day).alias("month_name"), F.year(day).alias("booking_year"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from careflow.functions.columns import parse_day
+from careflow.functions.columns import parse_day, utc_day
 from careflow.operators.edits import merge_changes
 from careflow.session import fresh_folder
 from careflow.sources.snapshots import latest_path, publish_batch, read_latest
@@ -42,8 +42,7 @@ def stage_status_counts(edits: DataFrame) -> DataFrame:
 def daily_edit_counts(edits: DataFrame) -> DataFrame:
     """Running distinct edits per (UTC day of entry, stage); late rows count in their day."""
     unique = edits.dropDuplicates(["edit_id"])
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
-    return unique.groupBy(day.alias("day"), "stage").agg(F.count("*").alias("edits"))
+    return unique.groupBy(utc_day("entered_at").alias("day"), "stage").agg(F.count("*").alias("edits"))
 
 
 def run_to_table(result: DataFrame, out_root: str, checkpoint: str, mode: str = "complete",
@@ -94,7 +93,7 @@ def _collection_rows(edits: DataFrame) -> DataFrame:
     c = edits.where((F.col("stage") == "collection") & F.col("delivery_id").isNotNull()
                     & F.col("status").isin(COLLECTED))
     return c.select("delivery_id", "edit_id", "entered_at", F.col("status").alias("collection_status"),
-                    F.coalesce(parse_day("entered_date"), F.to_date("entered_at")).alias("collection_date"),
+                    F.coalesce(parse_day("entered_date"), utc_day("entered_at")).alias("collection_date"),
                     F.col("entered_by").alias("dispensed_by"), "mvc",
                     F.col("comments").alias("collection_comments"))
 
