@@ -386,3 +386,31 @@ def approx_patients_per_centre(deliveries: DataFrame, rsd: float = 0.01) -> Data
 
 def run_approx_patients_per_centre(spark: SparkSession, root: str) -> DataFrame:
     return approx_patients_per_centre(load(spark, root, "deliveries"))
+
+
+def stage_turnaround_days(deliveries: DataFrame) -> DataFrame:
+    """Per (site, cycle): packages, and the median days from booking to dispatch, to
+    receipt and to collection over packages with both dates (null when none).
+
+    ``median`` is exact; its per-group state counts distinct day differences, which
+    stay few however many packages a site holds."""
+    d = deliveries.where(F.col("location").isNotNull())
+    days = lambda c: F.datediff(F.col(c), F.col("booking_date")).cast("double")
+    return d.groupBy("location", "cycle").agg(
+        F.count("*").alias("packages"),
+        F.median(days("dispatched_date")).alias("median_days_to_dispatch"),
+        F.median(days("received_date")).alias("median_days_to_receipt"),
+        F.median(days("collection_date")).alias("median_days_to_collection"))
+
+
+STAGE_TURNAROUND_DAYS_SQL = """
+SELECT location, cycle, count(*) AS packages,
+       median(CAST(dispatched_date - booking_date AS DOUBLE)) AS median_days_to_dispatch,
+       median(CAST(received_date - booking_date AS DOUBLE)) AS median_days_to_receipt,
+       median(CAST(collection_date - booking_date AS DOUBLE)) AS median_days_to_collection
+FROM deliveries WHERE location IS NOT NULL GROUP BY location, cycle
+"""
+
+
+def run_stage_turnaround_days(spark: SparkSession, root: str) -> DataFrame:
+    return stage_turnaround_days(load(spark, root, "deliveries"))

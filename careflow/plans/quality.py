@@ -346,3 +346,36 @@ def run_register_staff(spark: SparkSession, root: str, table_root: str | None =
     table_root = table_root or fresh_folder(spark, "staff-directory")
     publish(register_staff(load(spark, root, "staff"), load(spark, root, "facilities")), table_root)
     return read_latest(spark, table_root)
+
+
+def stage_edit_lateness(edits: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per stage, over unique edits whose typed date parses: how many were entered at
+    least ``late_days`` days after the date typed into them, their percent (whole,
+    halves to even) and the longest delay in days."""
+    from careflow.functions.columns import percent, utc_day
+    u = edits.dropDuplicates(["edit_id"]).withColumn("_typed", parse_day("entered_date")).where(
+        F.col("_typed").isNotNull())
+    delay = F.datediff(utc_day("entered_at"), F.col("_typed"))
+    return (u.groupBy("stage").agg(F.count("*").alias("dated_edits"),
+                                   count_when(delay >= late_days).alias("late_edits"),
+                                   F.max(delay).alias("max_delay_days"))
+            .withColumn("late_pct", percent("late_edits", "dated_edits")))
+
+
+def _lateness_sql() -> str:
+    from careflow.plans.workflow import _day_sql
+    typed = _day_sql("NULL")
+    return f"""
+WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY edit_id) AS rn FROM stage_edits) WHERE rn = 1),
+d AS (SELECT stage, CAST(timezone('UTC', entered_at) AS DATE) - {typed} AS delay FROM u WHERE {typed} IS NOT NULL)
+SELECT stage, count(*) AS dated_edits, count(*) FILTER (WHERE delay >= 7) AS late_edits, max(delay) AS max_delay_days,
+       CAST(round_even(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE delay >= 7) / count(*), 0) AS INTEGER) AS late_pct
+FROM d GROUP BY stage
+"""
+
+
+STAGE_EDIT_LATENESS_SQL = _lateness_sql()
+
+
+def run_stage_edit_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return stage_edit_lateness(load(spark, root, "stage_edits"))

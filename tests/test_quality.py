@@ -105,3 +105,8 @@ def test_amend_prescriptions_only_listed_drugs(spark):
     accepted, amended = P.amend_prescriptions(lines, edits, drugs)
     assert [tuple(r) for r in accepted.collect()] == [(2, "Drug B", 4)]
     assert sorted(tuple(r) for r in amended.collect()) == [(1, "Drug A", 2), (2, "Drug B", 4)]
+
+
+def test_added_domain_queries_match_sql(spark, sf001):
+    assert_same(R.run_stage_turnaround_days(spark, sf001), sf001, R.STAGE_TURNAROUND_DAYS_SQL)
+    assert_same(Q.run_stage_edit_lateness(spark, sf001), sf001, Q.STAGE_EDIT_LATENESS_SQL)
