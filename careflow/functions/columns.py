@@ -86,3 +86,28 @@ def title_case(c: str | Column) -> Column:
     return F.array_join(
         F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
         "")
+
+
+def previous_month(c: str | Column, months: int = -1) -> Column:
+    """The same day ``months`` months away, clamped to the month's end (31 March -> 28/29 February)."""
+    return F.add_months(col(c), months)
+
+
+def month_number(c: str | Column) -> Column:
+    """Full English month name to its number; anything else is null."""
+    return F.month(F.try_to_date(col(c), "MMMM"))
+
+
+def to_number(c: str | Column) -> Column:
+    """Numeric value of text (blanks ignored); text that is no number is null."""
+    return F.trim(col(c).cast("string")).try_cast("double")
+
+
+def format_percent(c: str | Column) -> Column:
+    """A percent as whole-number text with a percent sign, halves to even (12.5 -> '12%')."""
+    return F.concat(F.bround(col(c).cast("double"), 0).cast("bigint").cast("string"), F.lit("%"))
+
+
+def format_thousands(c: str | Column, decimals: int = 0) -> Column:
+    """A number with thousands separators and fixed decimals ('1,234,567')."""
+    return F.format_number(col(c).cast("double"), decimals)

@@ -128,3 +128,21 @@ def load_state(spark: SparkSession, state_root: str) -> dict | None:
     text = reader.readLine()
     reader.close()
     return json.loads(text)
+
+
+def append_new(df: DataFrame, table_root: str, key: list[str], partition_by: list[str] | None = None) -> int:
+    """Publish the table with the rows of ``df`` whose key is not stored yet; returns how
+    many were added. Replaying the same rows adds none (a retried insert cannot
+    duplicate them)."""
+    spark = df.sparkSession
+    if latest_path(spark, table_root) is None:
+        fresh = df.dropDuplicates(key)
+        current = None
+    else:
+        current = read_latest(spark, table_root)
+        fresh = df.dropDuplicates(key).join(current.select(*key), key, "left_anti")
+    fresh = fresh.cache()
+    added = fresh.count()
+    if added or current is None:
+        publish(fresh if current is None else current.unionByName(fresh), table_root, partition_by)
+    return added

@@ -40,3 +40,21 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Ragged JSON records kept to the declared fields; fields a record lacks are null."""
+    return spark.read.schema(schema).json(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+                    lower: int | None = None, upper: int | None = None, partitions: int = 8,
+                    properties: dict | None = None) -> DataFrame:
+    """A whole table of a database, read in parallel ranges of a numeric column when
+    one is given (each range is one task's query). Filters on the result are pushed to
+    the database as WHERE clauses."""
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=props)
