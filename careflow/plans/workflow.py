@@ -259,10 +259,20 @@ def _inputs(spark: SparkSession, root: str, table_root: str | None):
 
 
 def _run_stage(spark: SparkSession, name: str, changes: DataFrame, deliveries: DataFrame,
-               table_root: str, insert: bool = False) -> DataFrame:
+               table_root: str) -> DataFrame:
+    """Materialise the changes, publish the merged snapshot, return the changes.
+
+    Changes flagged ``inserted`` (ids the store lacks) are appended as new rows; the
+    others update stored rows through a left join whose small side is broadcast, so
+    the stored table is never shuffled (a full outer join could not broadcast)."""
     done = _materialize(spark, changes, f"{name}-changes")
-    written = done.drop("inserted") if "inserted" in done.columns else done
-    publish_deliveries(deliveries, written, table_root, insert=insert)
+    if "inserted" not in done.columns:
+        publish_deliveries(deliveries, done, table_root)
+        return done
+    stamped = done.withColumn("modified_at", F.current_timestamp())
+    updated = merge_changes(deliveries, stamped.where(~F.col("inserted")).drop("inserted"), "id")
+    added = stamped.where(F.col("inserted")).drop("inserted")
+    publish(updated.unionByName(added, allowMissingColumns=True), table_root, partition_by=["cycle"])
     return done
 
 
@@ -304,7 +314,7 @@ def run_transfer_in_packages(spark: SparkSession, root: str, cycle: int = 1, sit
 def run_dispatch_upload(spark: SparkSession, root: str, department: str = "Warehouse", as_of=AS_OF,
                         table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
-    return _run_stage(spark, "dispatch", dispatch_upload(d, e, department, as_of), d, table_root, insert=True)
+    return _run_stage(spark, "dispatch", dispatch_upload(d, e, department, as_of), d, table_root)
 
 
 def run_correct_mvc_codes(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,

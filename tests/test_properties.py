@@ -3,7 +3,6 @@
 import math
 
 from hypothesis import HealthCheck, given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from careflow.functions.columns import percent
 from careflow.operators.edits import merge_changes
