@@ -43,26 +43,29 @@ def drop_rejected_batches(accepted: DataFrame, required: list[str]) -> DataFrame
 def merge_changes(base: DataFrame, changes: DataFrame, key: str = "id", insert: bool = False) -> DataFrame:
     """Overwrite the changed columns of matching base rows; other columns stay.
 
-    A match marker decides, so an edit can set a value to null. With ``insert``,
-    change rows whose key is not in the base become new rows (other columns null).
-    The changes side is small; adaptive execution broadcasts it once its size is known.
+    A match marker decides, so an edit can set a value to null. The changes side is
+    small and joins the base with a left join, which adaptive execution broadcasts once
+    the size is known, so the base is never shuffled. With ``insert``, change rows
+    whose key the base lacks are appended (other columns null); finding them is an
+    anti-join against the base's key column alone.
     """
     changed = [c for c in changes.columns if c != key]
     right = changes.select(F.col(key).alias("_k"), F.lit(True).alias("_hit"),
                            *[F.col(c).alias(f"_new_{c}") for c in changed])
-    how = "full" if insert else "left"
-    joined = base.join(right, base[key] == right["_k"], how)
+    joined = base.join(right, base[key] == right["_k"], "left")
     out = []
     for field in base.schema.fields:
         c = field.name
-        if c == key:
-            out.append(F.coalesce(F.col(key), F.col("_k")).alias(key))
-        elif c in changed:
+        if c in changed:
             out.append(F.when(F.col("_hit"), F.col(f"_new_{c}").cast(field.dataType))
                        .otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    merged = joined.select(*out)
+    if not insert:
+        return merged
+    new_rows = changes.join(base.select(key), key, "left_anti")
+    return merged.unionByName(new_rows, allowMissingColumns=True)
 
 
 def as_column(value) -> Column:
