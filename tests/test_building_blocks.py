@@ -65,3 +65,15 @@ def test_jdbc_table_in_ranges(spark):
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == 100
     assert df.where(F.col("LOCATION") == "site 1").count() == 34
+
+
+def test_predict_linear_and_tree(spark):
+    from careflow.operators.ml import fit_tree, predict_linear
+    rows = [(float(i), float(i % 7), 1 if (i % 7) > 3 else 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "x double, z double, label int")
+    scored = predict_linear(df, 1.0, {"x": 2.0, "z": -1.0}).collect()
+    assert all(abs(r.prediction - (1 + 2 * r.x - r.z)) < 1e-12 for r in scored)
+    model = fit_tree(df, ["x", "z"])
+    from careflow.operators.ml import assemble
+    out = model.transform(assemble(df, ["x", "z"])).collect()
+    assert all(r.prediction == r.label for r in out)
