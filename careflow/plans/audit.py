@@ -58,10 +58,12 @@ def run_audit_answer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def split_by_centre(audit: DataFrame, out_path: str) -> DataFrame:
     """Write one headered CSV partition per centre (``location=<name>``) and return the
-    written rows read back. No repartition by centre: every task writes its share of
-    each centre, so a centre holding most answers does not funnel into one task."""
+    written rows read back. Rows are rebalanced by centre before writing: each task
+    writes few centre folders, and adaptive execution splits a centre holding most
+    answers across several tasks instead of funnelling it into one."""
     spark = audit.sparkSession
-    unpivot_audit(audit).write.options(**EXACT_CSV).partitionBy("location").mode("errorifexists").csv(out_path)
+    long = unpivot_audit(audit).hint("rebalance", "location")
+    long.write.options(**EXACT_CSV).partitionBy("location").mode("errorifexists").csv(out_path)
     back = spark.read.options(**EXACT_CSV).schema("question string, answer string, location string").csv(out_path)
     return back.select("question", "location", "answer")
 

@@ -59,6 +59,11 @@ def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = Non
     existing = _all_versions(spark, table_root)
     version = (existing[-1] if existing else 0) + 1
     path = f"{table_root.rstrip('/')}/v-{version:08d}"
+    if partition_by:
+        # Group rows by the partition columns before writing, so each task writes few
+        # partition folders (not every task into every folder); adaptive execution splits
+        # a hot partition value across tasks and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -82,6 +87,8 @@ def publish_batch(df: DataFrame, table_root: str, batch_id: int, partition_by: l
         if v == version:
             return f"{table_root.rstrip('/')}/{name}"
     path = f"{table_root.rstrip('/')}/v-{version:08d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
