@@ -226,7 +226,7 @@ def changes_since(deliveries: DataFrame, checkpoint_micros: int | None) -> DataF
     UTC; None means from the beginning). The filter reaches the parquet scan."""
     if checkpoint_micros is None:
         return deliveries
-    return deliveries.where(F.unix_micros("modified_at") > F.lit(checkpoint_micros))
+    return deliveries.where(F.col("modified_at") > F.timestamp_micros(F.lit(checkpoint_micros)))
 
 
 def run_incremental_changes_since(spark: SparkSession, root: str, checkpoint_micros: int | None = None,
