@@ -395,7 +395,9 @@ def stage_turnaround_days(deliveries: DataFrame) -> DataFrame:
     ``median`` is exact; its per-group state counts distinct day differences, which
     stay few however many packages a site holds."""
     d = deliveries.where(F.col("location").isNotNull())
-    days = lambda c: F.datediff(F.col(c), F.col("booking_date")).cast("double")
+
+    def days(c: str):
+        return F.datediff(F.col(c), F.col("booking_date")).cast("double")
     return d.groupBy("location", "cycle").agg(
         F.count("*").alias("packages"),
         F.median(days("dispatched_date")).alias("median_days_to_dispatch"),

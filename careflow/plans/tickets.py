@@ -169,7 +169,8 @@ def run_item_cost(spark: SparkSession, root: str, month: int | None = None) -> D
 
 def ticket_listing(tickets: DataFrame) -> DataFrame:
     """Every ticket with facility, details, current approver and status; null text is ''."""
-    blank = lambda c: F.coalesce(F.col(c), F.lit(""))
+    def blank(c: str):
+        return F.coalesce(F.col(c), F.lit(""))
     return tickets.select(F.col("id").alias("ticket"), blank("clinic").alias("facility"),
                           blank("details").alias("details"), blank("approver").alias("pending_with"),
                           blank("main_status").alias("status"))

@@ -80,9 +80,12 @@ def read_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> Da
     return out
 
 
+def _bare_path(p: str) -> str:
+    return posixpath.normpath(urlparse(p).path if "://" in p or p.startswith("file:") else p)
+
+
 def _inside(child: str, parent: str) -> bool:
-    strip = lambda p: posixpath.normpath(urlparse(p).path if "://" in p or p.startswith("file:") else p)
-    c, p = strip(child), strip(parent)
+    c, p = _bare_path(child), _bare_path(parent)
     return c == p or c.startswith(p.rstrip("/") + "/")
 
 
