@@ -46,8 +46,8 @@ def merge_changes(base: DataFrame, changes: DataFrame, key: str = "id", insert:
     A match marker decides, so an edit can set a value to null. The changes side is
     small and joins the base with a left join, which adaptive execution broadcasts once
     the size is known, so the base is never shuffled. With ``insert``, change rows
-    whose key the base lacks are appended (other columns null); finding them is an
-    anti-join against the base's key column alone.
+    whose key the base lacks are appended (other columns null); finding them streams
+    the base's key column against the changes' keys.
     """
     changed = [c for c in changes.columns if c != key]
     right = changes.select(F.col(key).alias("_k"), F.lit(True).alias("_hit"),
@@ -64,7 +64,8 @@ def merge_changes(base: DataFrame, changes: DataFrame, key: str = "id", insert:
     merged = joined.select(*out)
     if not insert:
         return merged
-    new_rows = changes.join(base.select(key), key, "left_anti")
+    from careflow.operators.relational import where_key_in
+    new_rows = where_key_in(changes, base, [key], present=False)
     return merged.unionByName(new_rows, allowMissingColumns=True)
 
 

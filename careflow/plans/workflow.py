@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from careflow.functions.columns import blank_missing, differs, has_length, month_name, not_in, parse_day
 from careflow.operators.edits import as_column, drop_rejected_batches, latest_edits, merge_changes
 from careflow.operators.ordering import with_row_number
+from careflow.operators.relational import where_key_in
 from careflow.operators.scope import scope_queue
 from careflow.session import fresh_folder
 from careflow.sources.snapshots import latest_path, publish, read_latest
@@ -44,7 +45,7 @@ def _accepted(edits: DataFrame, stage: str, status_ok: Column, queue: DataFrame,
     q = queue.select(F.col("id").alias("delivery_id"), *(queue_cols or []))
     if queue_cols:
         return latest.join(q, "delivery_id", "inner")
-    return latest.join(q, "delivery_id", "left_semi")
+    return where_key_in(latest, q, ["delivery_id"])
 
 
 # ---------------------------------------------------------------- consultation
@@ -145,7 +146,8 @@ def dispatch_upload(deliveries: DataFrame, edits: DataFrame, department: str = "
     """Uploaded dispatch lines (latest per delivery id): blanks cleaned, date defaulted,
     department stamped. ``inserted`` marks ids the store does not hold yet."""
     upload = latest_edits(edits, "dispatch")
-    known = deliveries.select(F.col("id").alias("delivery_id"), F.lit(False).alias("_known"))
+    known = where_key_in(upload.select("delivery_id"), deliveries, ["delivery_id"], ["id"]) \
+        .withColumn("_known", F.lit(False))
     joined = upload.join(known, "delivery_id", "left")
     return joined.select(
         F.col("delivery_id").alias("id"), blank_missing("status").alias("dispatched_status"),
@@ -191,8 +193,7 @@ def book_patients(roster: DataFrame, deliveries: DataFrame, edits: DataFrame, as
         F.concat(F.col("patient_name"), month_name(as_of_col), F.col("next_cycle").cast("string")).alias("title"),
         as_column(staff_name).cast("string").alias("booked_by"), F.lit("Booking").alias("transaction_type"),
         "edit_id")
-    stored = deliveries.select("uhid", "cycle").where(F.col("uhid").isNotNull())
-    new_rows = rows.join(stored, ["uhid", "cycle"], "left_anti")
+    new_rows = where_key_in(rows, deliveries, ["uhid", "cycle"], present=False)
     max_id = deliveries.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).collect()[0]["m"]
     return with_row_number(new_rows, ["uhid", "cycle"], "id", start=max_id + 1).drop("edit_id") \
         if applied is None else with_row_number(new_rows, ["uhid", "cycle"], "id", start=max_id + 1)
