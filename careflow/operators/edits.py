@@ -21,13 +21,6 @@ def latest_edits(edits: DataFrame, stage: str, key: str = "delivery_id") -> Data
     return latest.select(key, *[F.col("_e")[c].alias(c) for c in cols])
 
 
-def unique_edits(edits: DataFrame, stage: str | None = None) -> DataFrame:
-    """One row per edit_id (resubmitted copies are identical rows)."""
-    if stage is not None:
-        edits = edits.where(F.col("stage") == F.lit(stage))
-    return edits.dropDuplicates(["edit_id"])
-
-
 def drop_rejected_batches(accepted: DataFrame, required: list[str]) -> DataFrame:
     """Reject a whole batch when any of its accepted edits has a required field that is
     null or the text 'None' ('' passes). Returns the accepted edits of clean batches."""

@@ -4,8 +4,6 @@ sufficient statistics (operators.linear), so every model costs one pass."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from careflow.operators.linear import lasso, ridge
@@ -144,7 +142,3 @@ def lasso_fit(rates: DataFrame, alpha: float = 0.01) -> DataFrame:
 
 def run_rate_lasso_fit(spark: SparkSession, root: str) -> DataFrame:
     return lasso_fit(load(spark, root, "rates"))
-
-
-def ceil_share(share: float, rows: int) -> int:
-    return math.ceil(round(share * rows, 9))
