@@ -22,22 +22,27 @@ def pair_count(y: str, x: str) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str], with_n: bool = False) -> DataFrame:
-    """One row per ordered pair (x, y), x = y included, from one aggregation over the
-    unordered pairs. r is null for fewer than two complete pairs or a constant series."""
-    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    aggs, index = [], {}
-    for i, (a, b) in enumerate(combinations_with_replacement(columns, 2)):
-        aggs += [pearson(a, b).alias(f"r{i}"), pair_count(a, b).alias(f"n{i}")]
-        index[(a, b)] = index[(b, a)] = i
-    row = []
-    for x in columns:
-        for y in columns:
-            i = index[(x, y)]
-            fields = [F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"r{i}").alias("r")]
-            if with_n:
-                fields.append(F.col(f"n{i}").cast("bigint").alias("n"))
-            row.append(F.struct(*fields))
-    return numeric.agg(*aggs).select(F.inline(F.array(*row)))
+    """One row per ordered pair (x, y), x = y included. r is null for fewer than two
+    complete pairs or a constant series.
+
+    Each row is emitted once per unordered column pair as (pair, a, b) and grouped by
+    pair: a handful of aggregates over a narrow schema stays in generated code (one
+    aggregate per pair and statistic would exceed the generated-code field limit and
+    run interpreted), and partial aggregation folds every task to one row per pair."""
+    pairs = list(combinations_with_replacement(columns, 2))
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for i, (a, b) in enumerate(pairs)])))
+    stats = long.groupBy("pair").agg(pearson("b", "a").alias("r"), pair_count("b", "a").cast("bigint").alias("n"))
+    first = F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("pair") + 1)
+    second = F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("pair") + 1)
+
+    def fields(x, y):
+        return [x.alias("x"), y.alias("y"), F.col("r")] + ([F.col("n")] if with_n else [])
+
+    both = F.when(first == second, F.array(F.struct(*fields(first, second)))).otherwise(
+        F.array(F.struct(*fields(first, second)), F.struct(*fields(second, first))))
+    return stats.select(F.inline(both))
 
 
 def moments(df: DataFrame, columns: list[str]) -> DataFrame:
