@@ -88,24 +88,33 @@ def run_clinic_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approval_matrix(tickets: DataFrame, month: int | None = None) -> DataFrame:
     """Per approval stage: distinct tickets approved, rejected and pending, and approved
-    value. Without a month, rows with month_no below 13 (null months left out)."""
+    value. Without a month, rows with month_no below 13 (null months left out).
+
+    Two levels instead of fifteen distinct counts (which Spark would evaluate by
+    repeating every row once per distinct expression): rows are first reduced per
+    ticket id to a flag per (stage, outcome) and the stage value sums, then summed."""
     t = tickets.where(F.col("month_no") < 13) if month is None else _in_month(tickets, month)
-    aggs, stages = [], []
+    per_ticket, totals, stages = [], [], []
     for i, (stage, column, previous) in enumerate(APPROVAL_STAGES):
         decision = F.col(column)
         waiting = decision.isNull()
         if previous is not None:
             waiting = waiting & (F.col(previous) == "Approved")
-        aggs += [
-            F.count_distinct(F.when(decision == "Approved", F.col("id"))).alias(f"a{i}"),
-            F.count_distinct(F.when(decision == "Rejected", F.col("id"))).alias(f"r{i}"),
-            F.count_distinct(F.when(waiting, F.col("id"))).alias(f"p{i}"),
-            _money_sum(F.when(decision == "Approved", F.col("approved_amount"))).alias(f"v{i}"),
+        per_ticket += [
+            F.max(F.coalesce(decision == "Approved", F.lit(False))).alias(f"a{i}"),
+            F.max(F.coalesce(decision == "Rejected", F.lit(False))).alias(f"r{i}"),
+            F.max(F.coalesce(waiting, F.lit(False))).alias(f"p{i}"),
+            F.sum(F.when(decision == "Approved", F.col("approved_amount"))).alias(f"v{i}"),
         ]
+        counted = F.col("id").isNotNull()
+        totals += [count_when(counted & F.col(f"a{i}")).alias(f"a{i}"),
+                   count_when(counted & F.col(f"r{i}")).alias(f"r{i}"),
+                   count_when(counted & F.col(f"p{i}")).alias(f"p{i}"),
+                   _money_sum(f"v{i}").alias(f"v{i}")]
         stages.append(F.struct(F.lit(stage).alias("stage"), F.col(f"a{i}").alias("approved"),
                                F.col(f"r{i}").alias("rejected"), F.col(f"p{i}").alias("pending"),
                                F.col(f"v{i}").alias("approved_value")))
-    return t.agg(*aggs).select(F.inline(F.array(*stages)))
+    return t.groupBy("id").agg(*per_ticket).agg(*totals).select(F.inline(F.array(*stages)))
 
 
 def _approval_sql() -> str:
