@@ -34,19 +34,28 @@ def _in_month(df: DataFrame, month: int | None) -> DataFrame:
 
 def ticket_kpis(tickets: DataFrame, month: int | None = None) -> DataFrame:
     """Requests, values, pending and closed counts, and director-approved figures over
-    rows whose days_open reads as a number."""
+    rows whose days_open reads as a number. Rows are first reduced per ticket id, so
+    the distinct counts are plain counts of the second level (no row expansion)."""
     t = _in_month(tickets, month)
     numeric_days = F.trim(F.col("days_open")).try_cast("double").isNotNull()
     approved = numeric_days & (F.col("director_approval") == "Approved")
     pending = F.col("main_status") == "Pending"
-    return t.agg(
-        F.count_distinct("id").alias("total_requests"),
-        _money_sum("quoted_amount").alias("total_value"),
-        count_when(pending).alias("pending_requests"),
-        _money_sum(F.when(pending, F.col("quoted_amount"))).alias("pending_value"),
-        count_when(F.col("main_status") == "Closed").alias("closed_requests"),
-        _money_sum(F.when(approved, F.col("approved_amount"))).alias("approved_value"),
-        F.count_distinct(F.when(approved, F.col("id"))).alias("approved_requests"))
+    per_ticket = t.groupBy("id").agg(
+        F.sum("quoted_amount").alias("_quoted"),
+        count_when(pending).alias("_pending"),
+        F.sum(F.when(pending, F.col("quoted_amount"))).alias("_pending_value"),
+        count_when(F.col("main_status") == "Closed").alias("_closed"),
+        F.sum(F.when(approved, F.col("approved_amount"))).alias("_approved_value"),
+        F.max(F.coalesce(approved, F.lit(False))).alias("_approved"))
+    known = F.col("id").isNotNull()
+    return per_ticket.agg(
+        count_when(known).alias("total_requests"),
+        _money_sum("_quoted").alias("total_value"),
+        F.coalesce(F.sum("_pending"), F.lit(0)).cast("bigint").alias("pending_requests"),
+        _money_sum("_pending_value").alias("pending_value"),
+        F.coalesce(F.sum("_closed"), F.lit(0)).cast("bigint").alias("closed_requests"),
+        _money_sum("_approved_value").alias("approved_value"),
+        count_when(known & F.col("_approved")).alias("approved_requests"))
 
 
 TICKET_KPIS_SQL = """

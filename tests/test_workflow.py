@@ -98,3 +98,21 @@ def test_batch_with_missing_location_is_rejected_whole(spark):
         "entered_date string, location string, entered_at timestamp")
     got = {r.id: (r.consultation_date, r.location) for r in W.consult_patients(d, e).collect()}
     assert got == {3: (W.AS_OF, "Kesimbe")}
+
+
+def test_next_cycle_from_history(spark):
+    # Made-up patients for the test.
+    roster = spark.createDataFrame([(1, "U1", "Ama Odu"), (2, "N2", "New Patient")],
+                                   "roster_id bigint, uhid string, patient_name string")
+    deliveries = spark.createDataFrame([("Ama Odu", 1), ("Ama Odu", 3), ("Other", 9)],
+                                       "patient_name string, cycle int")
+    got = {r.uhid: (r.max_cycle, r.next_cycle) for r in W.booking_candidates(roster, deliveries).collect()}
+    assert got == {"U1": (3, 4), "N2": (None, 2)}
+
+
+def test_ordered_split_sizes(spark):
+    from careflow.operators.ml import split_ordered
+    df = spark.range(11).withColumnRenamed("id", "period_no")
+    rows = split_ordered(df, ["period_no"], 0.2).collect()
+    test = sorted(r.period_no for r in rows if r.is_test)
+    assert test == [8, 9, 10] and len(rows) == 11
