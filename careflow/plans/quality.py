@@ -221,15 +221,28 @@ def run_edit_batch_validation(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental extract
 
-def changes_since(deliveries: DataFrame, checkpoint_micros: int | None) -> DataFrame:
-    """Records modified strictly after the checkpoint (microseconds since the epoch,
-    UTC; None means from the beginning). The filter reaches the parquet scan."""
-    if checkpoint_micros is None:
+def _as_micros(checkpoint) -> int | None:
+    """A checkpoint given as an aware datetime (naive means UTC) or as microseconds."""
+    import datetime as dt
+    if checkpoint is None or isinstance(checkpoint, int):
+        return checkpoint
+    if checkpoint.tzinfo is None:
+        checkpoint = checkpoint.replace(tzinfo=dt.timezone.utc)
+    delta = checkpoint - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def changes_since(deliveries: DataFrame, checkpoint) -> DataFrame:
+    """Records modified strictly after the checkpoint (a datetime, naive meaning UTC,
+    or microseconds since the epoch; None means from the beginning). The comparison
+    is with a constant, so the filter reaches the parquet scan."""
+    micros = _as_micros(checkpoint)
+    if micros is None:
         return deliveries
-    return deliveries.where(F.col("modified_at") > F.timestamp_micros(F.lit(checkpoint_micros)))
+    return deliveries.where(F.col("modified_at") > F.timestamp_micros(F.lit(micros)))
 
 
-def run_incremental_changes_since(spark: SparkSession, root: str, checkpoint_micros: int | None = None,
+def run_incremental_changes_since(spark: SparkSession, root: str, checkpoint=None,
                                   state_root: str | None = None, out_root: str | None = None) -> DataFrame:
     """Extract records changed after the stored checkpoint (or the given one when none
     is stored), publish them, and only then store the new checkpoint (the largest
@@ -238,7 +251,7 @@ def run_incremental_changes_since(spark: SparkSession, root: str, checkpoint_mic
     state_root = state_root or fresh_folder(spark, "changes-state")
     out_root = out_root or fresh_folder(spark, "changes")
     stored = load_state(spark, state_root)
-    since = stored["checkpoint_micros"] if stored else checkpoint_micros
+    since = stored["checkpoint_micros"] if stored else _as_micros(checkpoint)
     extract = changes_since(load(spark, root, "deliveries"), since)
     path = publish(extract, out_root)
     written = spark.read.schema(DELIVERIES_SCHEMA).parquet(path)

@@ -40,7 +40,7 @@ def test_incremental_resume_has_no_gaps_or_repeats(spark, sf001, scratch_dir):
     d = load(spark, sf001, "deliveries")
     cut = d.agg(F.percentile_approx(F.unix_micros("modified_at"), 0.5)).collect()[0][0]
     state = scratch_dir + "/state"
-    first = Q.run_incremental_changes_since(spark, sf001, checkpoint_micros=cut, state_root=state,
+    first = Q.run_incremental_changes_since(spark, sf001, checkpoint=cut, state_root=state,
                                             out_root=scratch_dir + "/out")
     ids1 = {r.id for r in first.collect()}
     stored = load_state(spark, state)["checkpoint_micros"]
@@ -49,6 +49,9 @@ def test_incremental_resume_has_no_gaps_or_repeats(spark, sf001, scratch_dir):
     assert second.count() == 0
     whole = {r.id for r in Q.changes_since(d, cut).collect()}
     assert ids1 == whole
+    import datetime as dt
+    as_time = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut)
+    assert {r.id for r in Q.changes_since(d, as_time).collect()} == whole
 
 
 def test_title_case(spark):
