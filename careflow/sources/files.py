@@ -37,11 +37,23 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
             .load(folder).select("path", "length"))
 
 
+def _open_text_source(path: str):
+    """Open a file as Spark's CSV reader would see it: gzip and bzip2 are decompressed."""
+    raw = _open(path)
+    if path.endswith(".gz"):
+        import gzip
+        return gzip.GzipFile(fileobj=raw)
+    if path.endswith(".bz2"):
+        import bz2
+        return bz2.BZ2File(raw)
+    return raw
+
+
 def _first_lines(batches):
     for pdf in batches:
         headers = []
         for path in pdf["path"]:
-            with _open(path) as fh:
+            with _open_text_source(path) as fh:
                 line = fh.readline()
             headers.append(line.decode("utf-8", errors="replace").rstrip("\r\n").lstrip("﻿"))
         yield pd.DataFrame({"path": pdf["path"], "header": headers})
@@ -52,14 +64,14 @@ def _split_header(line: str) -> list[str]:
     return next(csv.reader([line]))
 
 
-def csv_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> list[tuple[str, list[str]]]:
+def csv_headers(spark: SparkSession, folder: str, glob: str = "*.csv*") -> list[tuple[str, list[str]]]:
     """The header line of every CSV file, read by executors. Returns (path, columns)."""
     files = list_files(spark, folder, glob).where(F.col("length") > 0)
     heads = files.mapInPandas(_first_lines, "path string, header string").collect()
     return [(r.path, _split_header(r.header)) for r in heads]
 
 
-def read_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv*") -> DataFrame:
     """Union all CSV files of a folder aligned by header name, never by position.
 
     Files are grouped by their exact header; each group is read once with a schema of

@@ -77,3 +77,21 @@ def test_predict_linear_and_tree(spark):
     from careflow.operators.ml import assemble
     out = model.transform(assemble(df, ["x", "z"])).collect()
     assert all(r.prediction == r.label for r in out)
+
+
+def test_csv_folder_aligns_by_header_and_reads_gzip(spark, scratch_dir):
+    import gzip
+    from careflow.sources.files import consolidate_csv_folder, read_csv_folder
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("question,yes_site,no_site\nq1,Yes,No\n")
+    with gzip.open(os.path.join(folder, "b.csv.gz"), "wt") as fh:
+        fh.write("no_site,question\nNo ,q2\n")
+    got = sorted(tuple(r[c] for c in ["question", "yes_site", "no_site"]) for r in read_csv_folder(spark, folder).collect())
+    assert got == [("q1", "Yes", "No"), ("q2", None, "No ")]
+    try:
+        consolidate_csv_folder(spark, folder, os.path.join(folder, "out"))
+        raise AssertionError("writing inside the input folder must be refused")
+    except ValueError:
+        pass
