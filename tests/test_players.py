@@ -55,3 +55,56 @@ def test_forest_importance(spark, sf001):
     imps = [r.importance for r in rows]
     assert [r.rank for r in rows] == [1, 2, 3, 4, 5]
     assert all(i >= 0 for i in imps) and imps == sorted(imps, reverse=True) and sum(imps) <= 1 + 1e-9
+
+
+def _brute_force_votes(spark, sf001, k):
+    rows = PL.knn_rows(load(spark, sf001, "players")).toPandas()
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    xt = train[PL.SKILLS].to_numpy(dtype=np.int64)
+    out = {}
+    for _, q in test.iterrows():
+        d = ((xt - q[PL.SKILLS].to_numpy(dtype=np.int64)) ** 2).sum(1)
+        order = sorted(range(len(d)), key=lambda j: (d[j], train.id.iloc[j]))[:k]
+        tally = {}
+        for rank, j in enumerate(order):
+            c = train.player_class.iloc[j]
+            votes, first = tally.get(c, (0, rank))
+            tally[c] = (votes + 1, min(first, rank))
+        out[int(q.id)] = (q.player_class, max(tally, key=lambda c: (tally[c][0], -tally[c][1])))
+    return out
+
+
+def test_knn_matches_brute_force(spark, sf001):
+    want = _brute_force_votes(spark, sf001, 5)
+    got = {r.id: (r.actual, r.predicted) for r in PL.run_player_knn_classify(spark, sf001).collect()}
+    assert got == want
+
+
+def test_best_k_matches_brute_force(spark, sf001):
+    best = {}
+    for c in ["World Class", "Good"]:
+        scores = []
+        for k in range(1, 6):
+            votes = _brute_force_votes(spark, sf001, k)
+            tp = sum(a == c and p == c for a, p in votes.values())
+            fp = sum(a != c and p == c for a, p in votes.values())
+            fn = sum(a == c and p != c for a, p in votes.values())
+            scores.append(0.0 if 2 * tp + fp + fn == 0 else 2 * tp / (2 * tp + fp + fn))
+        top = max(scores)
+        best[c] = (scores.index(top) + 1, top) if top > 0 else (0, 0.0)
+    got = {r.player_class: (r.best_k, r.best_f1) for r in PL.run_player_best_k(spark, sf001).collect()}
+    assert got.keys() == best.keys()
+    for c in best:
+        assert got[c][0] == best[c][0] and abs(got[c][1] - best[c][1]) < 1e-12
+
+
+def test_forest_beats_majority(spark, sf001):
+    rows = PL.run_player_forest_importance(spark, sf001).collect()
+    p = load(spark, sf001, "players")
+    from careflow.operators.ml import split_random
+    cls = PL.player_classes(p).select("id", "player_class").join(p.drop("player_name", "overall"), "id").na.drop(
+        subset=PL.FOREST_NUMERIC + ["nationality", "club"])
+    test = split_random(cls, "id", 0.25, PL.SEED).where("is_test").groupBy("player_class").count().collect()
+    majority = max(r["count"] for r in test) / sum(r["count"] for r in test)
+    assert rows[0].test_accuracy >= majority + 0.05
+    assert len({r.test_accuracy for r in rows}) == 1
