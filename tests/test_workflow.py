@@ -116,3 +116,24 @@ def test_ordered_split_sizes(spark):
     rows = split_ordered(df, ["period_no"], 0.2).collect()
     test = sorted(r.period_no for r in rows if r.is_test)
     assert test == [8, 9, 10] and len(rows) == 11
+
+
+def test_site_restricted_queues_match_sql(spark, sf001):
+    d, e = load(spark, sf001, "deliveries"), load(spark, sf001, "stage_edits")
+    site = "Marendi Hub"
+    receipt = f"""
+        WITH e AS ({W._latest_sql('receipt')})
+        SELECT delivery_id AS id, 'Received', {W._day_sql()}, 'Clerk', comments, 'Receipt' FROM e
+        WHERE status = 'Received' AND delivery_id IN (SELECT id FROM deliveries WHERE cycle = 2
+              AND received_status IS DISTINCT FROM 'Received' AND location = '{site}')"""
+    assert_same(W.receive_packages(d, e, 2, site, "Pharmacy", "Clerk"), sf001, receipt)
+    collection = f"""
+        WITH e AS ({W._latest_sql('collection')}),
+        a AS (SELECT * FROM e WHERE status IN ('Full', 'Partial') AND delivery_id IN
+              (SELECT id FROM deliveries WHERE cycle = 1 AND location = '{site}' AND received_status = 'Received'
+               AND transaction_type = 'Receipt' AND collection_status IS DISTINCT FROM 'Full'
+               AND collection_status IS DISTINCT FROM 'Partial')),
+        bad AS (SELECT DISTINCT batch_id FROM a WHERE mvc IS NULL OR mvc = 'None' OR comments IS NULL OR comments = 'None')
+        SELECT delivery_id, status, {W._day_sql()}, 'Clerk', mvc, comments FROM a
+        WHERE batch_id NOT IN (SELECT batch_id FROM bad)"""
+    assert_same(W.collect_packages(d, e, 1, site, "Pharmacy", "Clerk"), sf001, collection)
