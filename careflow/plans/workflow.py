@@ -25,7 +25,7 @@ from careflow.operators.ordering import with_row_number
 from careflow.operators.relational import where_key_in
 from careflow.operators.scope import scope_queue
 from careflow.session import fresh_folder
-from careflow.sources.snapshots import latest_path, publish, read_latest
+from careflow.sources.snapshots import latest_path, next_version, publish, read_latest, snapshot_versions
 from careflow.sources.tables import DELIVERIES_SCHEMA, load
 
 AS_OF = dt.date(2025, 12, 31)
@@ -336,14 +336,19 @@ def run_book_patients(spark: SparkSession, root: str, as_of=AS_OF, staff_name: s
     snapshot appends nothing, since every (uhid, cycle) is then stored."""
     table_root, d, e = _inputs(spark, root, table_root)
     log_root = f"{table_root}_booking_log"
-    applied = read_latest(spark, log_root) if latest_path(spark, log_root) else \
-        spark.createDataFrame([], "edit_id bigint")
+    # Each log entry names the deliveries version it was appended in; entries of a
+    # version that never completed (a stop between the two writes) do not count, so a
+    # rerun books those edits again exactly once.
+    complete = set(snapshot_versions(spark, table_root))
+    logged = read_latest(spark, log_root) if latest_path(spark, log_root) else \
+        spark.createDataFrame([], "edit_id bigint, deliveries_version int")
+    applied = logged.where(F.col("deliveries_version").isin(sorted(complete) or [-1]))
     booked = _materialize(spark, book_patients(load(spark, root, "roster"), d, e, as_of, staff_name, applied),
                           "booking-changes")
+    version = next_version(spark, table_root)
+    publish(applied.unionByName(booked.select("edit_id", F.lit(version).alias("deliveries_version"))), log_root)
     appended = booked.drop("edit_id").withColumn("modified_at", F.current_timestamp())
-    full = d.unionByName(appended, allowMissingColumns=True)
-    publish(full, table_root, partition_by=["cycle"])
-    publish(applied.unionByName(booked.select("edit_id")), log_root)
+    publish(d.unionByName(appended, allowMissingColumns=True), table_root, partition_by=["cycle"])
     return booked.drop("edit_id")
 
 

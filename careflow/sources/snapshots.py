@@ -52,12 +52,22 @@ def _all_versions(spark: SparkSession, table_root: str) -> list[int]:
     return sorted(v for v in (_version_of(s.getPath().getName()) for s in fs.listStatus(root)) if v is not None)
 
 
+def snapshot_versions(spark: SparkSession, table_root: str) -> list[int]:
+    """Numbers of the complete versions of a table, oldest first."""
+    return _versions(spark, table_root)
+
+
+def next_version(spark: SparkSession, table_root: str) -> int:
+    """The number the next ``publish`` to this table will use."""
+    existing = _all_versions(spark, table_root)
+    return (existing[-1] if existing else 0) + 1
+
+
 def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = None,
             fmt: str = "parquet", options: dict | None = None) -> str:
     """Write ``df`` as the next version of the table and return its folder."""
     spark = df.sparkSession
-    existing = _all_versions(spark, table_root)
-    version = (existing[-1] if existing else 0) + 1
+    version = next_version(spark, table_root)
     path = f"{table_root.rstrip('/')}/v-{version:08d}"
     if partition_by:
         # Group rows by the partition columns before writing, so each task writes few

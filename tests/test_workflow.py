@@ -137,3 +137,19 @@ def test_site_restricted_queues_match_sql(spark, sf001):
         SELECT delivery_id, status, {W._day_sql()}, 'Clerk', mvc, comments FROM a
         WHERE batch_id NOT IN (SELECT batch_id FROM bad)"""
     assert_same(W.collect_packages(d, e, 1, site, "Pharmacy", "Clerk"), sf001, collection)
+
+
+def test_booking_log_of_an_unfinished_version_is_ignored(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+    from careflow.sources.snapshots import publish
+    d, r, e = (load(spark, sf001, t) for t in ["deliveries", "roster", "stage_edits"])
+    none = spark.createDataFrame([], "edit_id bigint")
+    booked_edits = W.book_patients(r, d, e, applied=none).select("edit_id")
+    n = booked_edits.count()
+    root = scratch_dir + "/b"
+    # A stop after the log was written but before its deliveries version completed:
+    # the log names version 1 of a table that has no version yet.
+    publish(booked_edits.withColumn("deliveries_version", F.lit(1)), root + "_booking_log")
+    assert W.run_book_patients(spark, sf001, table_root=root).count() == n > 0
+    # Once version 1 exists, the same log entries do count.
+    assert W.run_book_patients(spark, sf001, table_root=root).count() == 0
