@@ -144,22 +144,23 @@ def replay(spark: SparkSession, deliveries: DataFrame, edits: DataFrame, roster:
     keyed = keyed.cache()
     rounds = keyed.agg(F.max("round")).collect()[0][0] or 0
 
+    # The state names the round completed and the exact working-set version written
+    # for it, so a stop between writing a version and storing the state resumes from
+    # the previous round's version.
     stored = load_state(spark, state_root)
-    done = stored["round"] if stored else 0
     if stored:
-        work = read_latest(spark, state_root + "/work", DELIVERIES_SCHEMA)
+        done, work_path = stored["round"], stored["work_path"]
     else:
-        work = deliveries.join(keyed.select(F.col("delivery_id").alias("id")).distinct(), "id", "left_semi")
-        publish(work, state_root + "/work")
-        store_state(spark, state_root, {"round": 0})
-        work = read_latest(spark, state_root + "/work", DELIVERIES_SCHEMA)
+        start = deliveries.join(keyed.select(F.col("delivery_id").alias("id")).distinct(), "id", "left_semi")
+        done, work_path = 0, publish(start, state_root + "/work")
+        store_state(spark, state_root, {"round": 0, "work_path": work_path})
+    work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
     for r in range(done + 1, rounds + 1):
         if stop_after is not None and r > stop_after:
             return None
-        work = apply_round(work, keyed.where(F.col("round") == r).drop("round"))
-        publish(work, state_root + "/work")
-        store_state(spark, state_root, {"round": r})
-        work = read_latest(spark, state_root + "/work", DELIVERIES_SCHEMA)
+        work_path = publish(apply_round(work, keyed.where(F.col("round") == r).drop("round")), state_root + "/work")
+        store_state(spark, state_root, {"round": r, "work_path": work_path})
+        work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
 
     merged = merge_changes(deliveries, work, "id")
     booked = replay_bookings(deliveries, flagged.where(F.col("stage") == "booking"), roster)
