@@ -25,7 +25,7 @@ from careflow.operators.ordering import with_row_number
 from careflow.operators.relational import where_key_in
 from careflow.operators.scope import scope_queue
 from careflow.session import fresh_folder
-from careflow.sources.snapshots import latest_path, next_version, publish, read_latest, snapshot_versions
+from careflow.sources.snapshots import clustered_by, latest_path, next_version, publish, read_latest, snapshot_versions
 from careflow.sources.tables import DELIVERIES_SCHEMA, load
 
 AS_OF = dt.date(2025, 12, 31)
@@ -236,7 +236,7 @@ def publish_deliveries(base: DataFrame, changes: DataFrame, table_root: str, ins
     the changed rows' modified_at stamped."""
     stamped = changes.withColumn("modified_at", F.current_timestamp())
     merged = merge_changes(base, stamped, "id", insert=insert)
-    return publish(merged, table_root, partition_by=["cycle"])
+    return publish(merged, table_root, partition_by=["cycle"], rebalance=not clustered_by(base, ["cycle"]))
 
 
 def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -273,7 +273,8 @@ def _run_stage(spark: SparkSession, name: str, changes: DataFrame, deliveries: D
     stamped = done.withColumn("modified_at", F.current_timestamp())
     updated = merge_changes(deliveries, stamped.where(~F.col("inserted")).drop("inserted"), "id")
     added = stamped.where(F.col("inserted")).drop("inserted")
-    publish(updated.unionByName(added, allowMissingColumns=True), table_root, partition_by=["cycle"])
+    publish(updated.unionByName(added, allowMissingColumns=True), table_root, partition_by=["cycle"],
+            rebalance=not clustered_by(deliveries, ["cycle"]))
     return done
 
 

@@ -63,13 +63,24 @@ def next_version(spark: SparkSession, table_root: str) -> int:
     return (existing[-1] if existing else 0) + 1
 
 
+def clustered_by(df: DataFrame, columns: list[str]) -> bool:
+    """Whether every file ``df`` reads already sits in ``column=value`` folders of these
+    columns (then each input split holds one partition value, and a partitioned write
+    needs no shuffle to keep its file count down)."""
+    files = df.inputFiles()
+    return bool(files) and all(all(f"/{c}=" in f for c in columns) for f in files)
+
+
 def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = None,
-            fmt: str = "parquet", options: dict | None = None) -> str:
-    """Write ``df`` as the next version of the table and return its folder."""
+            fmt: str = "parquet", options: dict | None = None, rebalance: bool = True) -> str:
+    """Write ``df`` as the next version of the table and return its folder.
+
+    With ``partition_by`` and ``rebalance``, rows are first grouped by the partition
+    columns; pass ``rebalance=False`` when the rows already arrive clustered that way."""
     spark = df.sparkSession
     version = next_version(spark, table_root)
     path = f"{table_root.rstrip('/')}/v-{version:08d}"
-    if partition_by:
+    if partition_by and rebalance:
         # Group rows by the partition columns before writing, so each task writes few
         # partition folders (not every task into every folder); adaptive execution splits
         # a hot partition value across tasks and merges small ones.

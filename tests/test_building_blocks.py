@@ -95,3 +95,14 @@ def test_csv_folder_aligns_by_header_and_reads_gzip(spark, scratch_dir):
         raise AssertionError("writing inside the input folder must be refused")
     except ValueError:
         pass
+
+
+def test_clustered_inputs_are_detected(spark, scratch_dir):
+    from careflow.sources.snapshots import clustered_by, publish, read_latest
+    df = spark.createDataFrame([(1, 1), (2, 2)], "id bigint, cycle int")
+    flat = os.path.join(scratch_dir, "flat")
+    df.write.parquet(flat)
+    assert not clustered_by(spark.read.parquet(flat), ["cycle"])
+    root = os.path.join(scratch_dir, "t")
+    publish(df, root, partition_by=["cycle"])
+    assert clustered_by(read_latest(spark, root), ["cycle"])
