@@ -7,7 +7,7 @@ and for the next larger one. Signatures are matched in buckets of bounded size.
 
 A signature that few sets share makes all of its pairs. One that many share first makes pairs
 with its smallest member only, which joins a family of copies. Every similar pair shares at
-least ``SPARE`` signatures, so after that only sets with as many widely shared signatures, in
+least ``spare`` signatures, so after that only sets with as many widely shared signatures, in
 different families, can still be linked, and those are compared pair by pair."""
 
 from __future__ import annotations
@@ -52,20 +52,26 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(grams)
 
 
+def spare(size: int) -> int:
+    """How many signatures, at least, a set of ``size`` shares with a similar one (or one)."""
+    return min(SPARE, size // 6)
+
+
 def signatures(grams: np.ndarray) -> np.ndarray:
     """The set's signatures for its own size band and the next."""
-    found = []
-    own = math.floor(math.log(len(grams), _BAND) + 1e-9)
+    found, size = [], len(grams)
+    own = math.floor(math.log(size, _BAND) + 1e-9)
     for band in (own, own + 1):
-        differ = math.floor(2 * _BAND ** (band + 1) / 7)
-        parts = math.ceil(1.15 * (differ + SPARE)) + SPARE
+        top = _BAND ** (band + 1)
+        parts = math.ceil(2 * top) if top < 150 else math.ceil(0.31 * top) + 2 * SPARE
         part = (grams >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         part = part[order]
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         content = np.add.reduceat(mixed(grams[order] + np.uint64(band)), first)
         found.append(mixed(content + part[first] * np.uint64(0x9E3779B97F4A7C15)))
-        if len(first) < differ + SPARE:
+        differ = math.floor((size + min(top, size * 4 / 3)) / 7)
+        if len(first) < differ + max(1, spare(size)):
             # Too few parts hold anything to promise equal ones: empty parts sign as well.
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
             found.append(mixed(mixed(empty + np.uint64(band << 32)) + np.uint64(1)))
@@ -195,7 +201,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     buckets = max(8, math.ceil(measured.count() / DOCUMENTS_PER_BUCKET))
     found = staged(texts.select("text").mapInPandas(_signer(buckets), "bucket long, sets binary, counts binary, signatures binary")
                    .groupBy("bucket").applyInArrow(_match, "a long, b long, signature long"), "signature-pairs")
-    first = measured.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    first = measured.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     pairs = staged(found.filter("signature < 0").select("a", "b").distinct(), "pairs")
     involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     grams = staged(texts.join(first.join(involved, "set_id", "left_semi"), "doc_id").select("set_id", "text")
@@ -207,11 +214,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
               .select("signature", "node", F.coalesce("root", "node").alias("root")))
     mixed_families = shared.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s")
     open_ = shared.join(mixed_families.select("signature"), "signature", "left_semi")
-    often = open_.groupBy("node").count().filter(F.col("count") >= SPARE).select("node")
+    often = (open_.groupBy("node").count().join(first, F.col("node") == F.col("set_id"))
+             .filter(F.col("count") >= F.least(F.lit(SPARE), F.floor(F.col("size") / 6))).select("node"))
     rest = staged(open_.join(often, "node", "left_semi"), "open-signatures")
     other = rest.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b"))
     across = (rest.withColumnRenamed("node", "a").join(other, "signature").filter("a < b AND root <> root_b")
-              .groupBy("a", "b").count().filter(F.col("count") >= SPARE).select("a", "b"))
+              .select("a", "b").distinct())
     family = components(links.union(_similar(across, grams)))
 
     classes = first.join(family, F.col("set_id") == F.col("node"), "left").select(
