@@ -7,6 +7,7 @@ ends a WARC record, so they land on any file system Spark knows and a lost task
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pandas as pd
@@ -83,7 +84,8 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0,
     """Write ``pages`` (page_id, url, html; more columns are ignored) into a new folder of
     archives. A missing html is an empty payload, a missing url leaves out its header."""
     (resolve_revisits(pages, smallest_revisit).select(warc_record().alias("value"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", _END).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
@@ -106,7 +108,7 @@ def parse_archive(content: bytes) -> Iterator[dict]:
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content in batch["content"]:
-            if rows := list(parse_archive(bytes(content))):
+            if rows := list(parse_archive(gzip.decompress(content))):
                 yield pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
