@@ -4,12 +4,16 @@ A ``row_number()`` over an unpartitioned window moves every row into one task. H
 rows are range-partitioned on the order keys and sorted within each partition;
 ``monotonically_increasing_id`` then gives each row its position inside its
 partition (partition id in the upper bits), and a per-partition offset is added.
+Range boundaries come from a sample and can differ when a plan runs again, so the rows are
+written with their partition and position, and counts and offsets are taken from that table.
 Only the per-partition counts (one number per partition) reach the driver."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from careflow.session import fresh_folder
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -28,6 +32,9 @@ def with_row_number(df: DataFrame, order: list[str | Column], name: str = "row_n
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
+    path = fresh_folder(df.sparkSession, "numbered")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = dict(ranged.groupBy("_pid").count().collect())
     offsets, running = [], start
     for pid in range(max(counts.keys(), default=-1) + 1):
