@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ DOCUMENTS_PER_GROUP = 10_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_TEXT_PER_STEP = 4_000_000
+_TEXT_PER_STEP = 16_000_000
 _CACHED_WORDS = 1_000_000
 _MARKS = ".,;:!?$%#&*"
 
@@ -51,7 +52,7 @@ class WordTokenizer:
                 known[""] = b""
                 new = list({*cores, *tails} - {""})
             encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
         return [known[c] + known[t] for c, t in zip(cores, tails)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +67,7 @@ class WordTokenizer:
         end = np.cumsum(n)
         at = np.arange(end[-1] if len(end) else 0) + np.repeat(first[index] - (end - n), n)
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return np.frombuffer(b"".join(ids), "<u4")[at], np.concatenate([[0], end])[offsets]
+        return np.frombuffer(b"".join(ids), np.uint32)[at].astype("<u4", copy=False), np.concatenate([[0], end])[offsets]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
