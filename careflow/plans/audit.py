@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from careflow.session import fresh_folder
+from careflow.sources.files import EXACT_CSV, READ_EXACT_CSV
 from careflow.sources.tables import load
 
-# CSV options that keep answers exactly as stored (Spark trims blanks by default when writing).
-EXACT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
 def centre_columns(audit: DataFrame, id_col: str = "question") -> list[str]:
     return [c for c in audit.columns if c != id_col]
@@ -64,7 +62,7 @@ def split_by_centre(audit: DataFrame, out_path: str) -> DataFrame:
     spark = audit.sparkSession
     long = unpivot_audit(audit).hint("rebalance", "location")
     long.write.options(**EXACT_CSV).partitionBy("location").mode("errorifexists").csv(out_path)
-    back = spark.read.options(**EXACT_CSV).schema("question string, answer string, location string").csv(out_path)
+    back = spark.read.options(**READ_EXACT_CSV).schema("question string, answer string, location string").csv(out_path)
     return back.select("question", "location", "answer")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from careflow.functions.columns import count_when, format_day, has_length, percent
 from careflow.operators.scope import scope_report
 from careflow.session import fresh_folder
+from careflow.sources.files import EXACT_CSV
 from careflow.sources.tables import load
 
 TARGET = 3827          # bookings expected in one cycle
@@ -361,7 +362,7 @@ FROM deliveries WHERE cycle = 1
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a headered CSV folder (no index column); each task writes its own part."""
-    df.write.option("header", True).mode("errorifexists").csv(path)
+    df.write.options(**EXACT_CSV).mode("errorifexists").csv(path)
     return path
 
 

@@ -65,7 +65,7 @@ def prescription_lines_for_queue(prescriptions: DataFrame, deliveries: DataFrame
     """Prescription lines of patients (matched by exact name) waiting for consultation;
     a semi-join, so a line appears once however many queued deliveries match."""
     queued = (deliveries.where((F.col("booking_status") == "Booked") & F.col("consultation_status").isNull())
-              .select("patient_name"))
+              .select("patient_name").distinct())
     return (prescriptions.join(queued, "patient_name", "left_semi")
             .select("line_id", "uhid", "patient_name", "item_name", "quantity"))
 
@@ -293,7 +293,7 @@ def clean_stage_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     Absent text (null, '', blanks, 'None') gives a null date; present text that is no
     valid date is quarantined with its raw text."""
     u = edits.dropDuplicates(["edit_id"])
-    text = F.trim(F.col("entered_date"))
+    text = F.regexp_replace("entered_date", r"^\s+|\s+$", "")
     absent = F.col("entered_date").isNull() | (text == "") | (text == "None")
     parsed = parse_day("entered_date")
     staged = u.withColumn("entry_date", F.when(~absent, parsed)).withColumn("_bad", ~absent & parsed.isNull())
@@ -316,7 +316,8 @@ def run_ingest_stage_edits(spark: SparkSession, root: str, table_root: str | Non
 def _ingest_edits_sql() -> str:
     from careflow.plans.workflow import _day_sql
     parsed = _day_sql("NULL")
-    absent = "(entered_date IS NULL OR trim(entered_date) = '' OR trim(entered_date) = 'None')"
+    text = r"regexp_replace(entered_date, '^\s+|\s+$', '', 'g')"
+    absent = f"(entered_date IS NULL OR {text} = '' OR {text} = 'None')"
     return f"""
 WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY edit_id) AS rn FROM stage_edits) WHERE rn = 1)
 SELECT edit_id, stage, delivery_id, uhid, status, CASE WHEN {absent} THEN NULL ELSE {parsed} END AS entry_date,

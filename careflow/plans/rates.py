@@ -132,6 +132,32 @@ def run_rate_ridge_fit(spark: SparkSession, root: str) -> DataFrame:
     return ridge_fit(load(spark, root, "rates"))
 
 
+EXPORT_VALUES = (100000.0, 103199.17)
+
+
+def rate_what_if(rates: DataFrame, exports: tuple[float, ...] = EXPORT_VALUES, test_share: float = 0.2) -> DataFrame:
+    """The rate that given exports would bring, by the least-squares line through the earlier
+    periods; null if those hold fewer than two different exports."""
+    complete = rates.select("period_no", "exports", "rate").na.drop(subset=["exports", "rate"])
+    earlier = split_ordered(complete, ["period_no"], test_share).where(~F.col("is_test"))
+    line = earlier.agg(F.try_divide(F.covar_pop("exports", "rate"), F.var_pop("exports")).alias("b"),
+                       F.avg("exports").alias("x"), F.avg("rate").alias("y"))
+    values = line.select("b", "x", "y", F.explode(F.array(*[F.lit(float(v)) for v in exports])).alias("exports"))
+    return values.select("exports", (F.col("y") + F.col("b") * (F.col("exports") - F.col("x"))).alias("predicted_rate"))
+
+
+RATE_WHAT_IF_SQL = """
+WITH n AS (SELECT *, row_number() OVER (ORDER BY period_no) AS rn, count(*) OVER () AS m FROM rates
+           WHERE exports IS NOT NULL AND rate IS NOT NULL),
+f AS (SELECT regr_slope(rate, exports) AS b, regr_intercept(rate, exports) AS a FROM n WHERE rn <= m - ceil(0.2 * m))
+SELECT CAST(v AS DOUBLE) AS exports, a + b * v AS predicted_rate FROM f, (VALUES (100000.0), (103199.17)) t(v)
+"""
+
+
+def run_rate_what_if(spark: SparkSession, root: str) -> DataFrame:
+    return rate_what_if(load(spark, root, "rates"))
+
+
 def lasso_fit(rates: DataFrame, alpha: float = 0.01) -> DataFrame:
     """Lasso on the same rows and scaling; coefficients below 1e-6 in size are zero."""
     b0, b = lasso(_model_rows(rates), INDICATORS, "rate", alpha)

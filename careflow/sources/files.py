@@ -16,8 +16,11 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
-             "escape": '"'}
+# CSV options that keep text exactly as stored: blanks, quotes, backslashes and line breaks.
+# Null is written as nothing and an empty text as "". A reader tells them apart only if its
+# null marker is not the empty text.
+EXACT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+READ_EXACT_CSV = {**EXACT_CSV, "multiLine": "true", "nullValue": "\x00"}
 
 
 def _open(path: str):
@@ -85,7 +88,7 @@ def read_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv*") -> D
     frames = []
     for cols, paths in sorted(groups.items()):
         schema = ", ".join(f"`{c}` string" for c in cols)
-        frames.append(spark.read.options(**EXACT_CSV).option("header", "true").schema(schema).csv(paths))
+        frames.append(spark.read.options(**READ_EXACT_CSV).schema(schema).csv(paths))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -107,7 +110,7 @@ def consolidate_csv_folder(spark: SparkSession, folder: str, out_path: str) -> D
     if _inside(out_path, folder):
         raise ValueError("the combined output must not be written inside the input folder")
     combined = read_csv_folder(spark, folder)
-    combined.write.options(**EXACT_CSV).option("header", "true").mode("errorifexists").csv(out_path)
+    combined.write.options(**EXACT_CSV).mode("errorifexists").csv(out_path)
     return combined
 
 
@@ -125,7 +128,7 @@ def read_csv_any_encoding(spark: SparkSession, folder: str, schema: str, glob: s
     by_encoding: dict[str, list[str]] = {}
     for r in file_encodings(spark, folder, glob).collect():
         by_encoding.setdefault(r.encoding, []).append(r.path)
-    frames = [spark.read.options(**EXACT_CSV).option("header", "true").option("encoding", enc).schema(schema)
+    frames = [spark.read.options(**READ_EXACT_CSV).option("encoding", enc).schema(schema)
               .csv(paths) for enc, paths in sorted(by_encoding.items())]
     if not frames:
         raise FileNotFoundError(f"no CSV files under {folder}")

@@ -18,7 +18,7 @@ from careflow.functions.columns import parse_day, utc_day
 from careflow.operators.edits import merge_changes
 from careflow.session import fresh_folder
 from careflow.sources.snapshots import latest_path, publish_batch, read_latest
-from careflow.sources.tables import STAGE_EDITS_SCHEMA, load
+from careflow.sources.tables import STAGE_EDITS_SCHEMA, load, table_path
 
 COLLECTED = ["Full", "Partial"]
 
@@ -32,6 +32,15 @@ def edit_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def stored_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The stage edit table as a stream, whether it is one file or a folder of part files.
+
+    Spark takes a plain path for a folder; as a pattern (with its last letter in brackets) the
+    same path may also name a file."""
+    path = table_path(root, "stage_edits")
+    return edit_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def stage_status_counts(edits: DataFrame) -> DataFrame:
     """Running distinct edits and latest entry time per (stage, status)."""
     unique = edits.dropDuplicates(["edit_id"])
@@ -57,7 +66,7 @@ def run_to_table(result: DataFrame, out_root: str, checkpoint: str, mode: str =
 def _run_counts(spark: SparkSession, root: str, build, out_root: str | None, checkpoint: str | None) -> DataFrame:
     out_root = out_root or fresh_folder(spark, "edit-counts")
     checkpoint = checkpoint or fresh_folder(spark, "edit-counts-checkpoint")
-    query = run_to_table(build(edit_stream(spark, root, "stage_edits.parquet")), out_root, checkpoint)
+    query = run_to_table(build(stored_edits(spark, root)), out_root, checkpoint)
     query.awaitTermination()
     return read_latest(spark, out_root)
 
@@ -128,7 +137,7 @@ def run_stream_apply_collections(spark: SparkSession, root: str, overlay_root: s
     delivery rows (id and collection columns) as the merged table shows them."""
     overlay_root = overlay_root or fresh_folder(spark, "collection-overlay")
     checkpoint = checkpoint or fresh_folder(spark, "collection-checkpoint")
-    edits = edit_stream(spark, root, "stage_edits.parquet").dropDuplicates(["edit_id"])
+    edits = stored_edits(spark, root).dropDuplicates(["edit_id"])
     query = (edits.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, batch_id: apply_collection_batch(df, overlay_root, batch_id))
              .trigger(availableNow=True).start())
