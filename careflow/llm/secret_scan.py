@@ -110,8 +110,9 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     match, by start and then in the order of ``rules``. Matches of one rule do not overlap,
     those of different rules may. Null and empty texts have none; repeated rows are kept."""
     found = candidates(docs, rules).select(F.col("doc_id").alias("found_id"), "kinds")
-    joined = (docs.select("doc_id", "text", F.struct("*").alias("document"))
-              .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left"))
+    joined = (docs.select(F.struct("*").alias("document"))
+              .join(found, F.col("document.doc_id").eqNullSafe(F.col("found_id")), "left")
+              .select("document", "kinds", "document.text"))
     none = F.array().cast("array<struct<start:bigint,rule:int,kind:string,end:bigint>>")
     spans = []
     for order, rule in enumerate(rules):
