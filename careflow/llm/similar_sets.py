@@ -6,9 +6,10 @@ of a part is a signature. Sets are compared within bands of size: each signs for
 and for the next larger one. Signatures are matched in buckets of bounded size.
 
 A signature that few sets share makes all of its pairs. One that many share first makes pairs
-with its smallest member only, which joins a family of copies. Every similar pair shares at
-least ``spare`` signatures, so after that only sets with as many widely shared signatures, in
-different families, can still be linked, and those are compared pair by pair."""
+with one leading member only; leaders vary among signatures, which joins a family of copies. A set's size tells how many
+signatures it shares with any similar one. After that only sets with as many widely shared
+signatures, in different families, can still be linked. Sets that are alike have one of the
+rarest quarter of their shingles in common, and only such sets make pairs."""
 
 from __future__ import annotations
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from careflow.llm.staging import staged
 from careflow.llm.text_hashing import BYTE_VALUES, mixed, prefix_sums, span_hashes
@@ -27,6 +28,7 @@ from careflow.sources.tables import load
 SHINGLE_WORDS = 5
 SPARE = 8
 FEW = 6
+LEADERS = 16
 DOCUMENTS_PER_BUCKET = 4000
 _BAND = 4 / 3
 
@@ -57,20 +59,35 @@ def spare(size: int) -> int:
     return min(SPARE, size // 6)
 
 
+def _parts(size: int) -> list[tuple[int, int, int]]:
+    """For the size's own band and the next: the band, the number of parts, and how many of them
+    can differ from those of a similar set."""
+    own = math.floor(math.log(size, _BAND) + 1e-9)
+    tops = [(band, _BAND ** (band + 1)) for band in (own, own + 1)]
+    return [(band, math.ceil(2 * top) if top < 150 else math.ceil(0.31 * top) + 2 * SPARE,
+             math.floor((size + min(top, size * 4 / 3)) / 7)) for band, top in tops]
+
+
+def shared_at_least(grams: np.ndarray) -> int:
+    """How many signatures the set shares with every similar one."""
+    filled = [np.count_nonzero(np.bincount(_part(grams, parts), minlength=parts)) - differ for _, parts, differ in _parts(len(grams))]
+    return max(1, spare(len(grams)), min(filled))
+
+
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    return ((grams >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+
+
 def signatures(grams: np.ndarray) -> np.ndarray:
     """The set's signatures for its own size band and the next."""
     found, size = [], len(grams)
-    own = math.floor(math.log(size, _BAND) + 1e-9)
-    for band in (own, own + 1):
-        top = _BAND ** (band + 1)
-        parts = math.ceil(2 * top) if top < 150 else math.ceil(0.31 * top) + 2 * SPARE
-        part = (grams >> np.uint64(20)) % np.uint64(parts)
+    for band, parts, differ in _parts(size):
+        part = _part(grams, parts).astype(np.uint64)
         order = np.argsort(part, kind="stable")
         part = part[order]
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         content = np.add.reduceat(mixed(grams[order] + np.uint64(band)), first)
         found.append(mixed(content + part[first] * np.uint64(0x9E3779B97F4A7C15)))
-        differ = math.floor((size + min(top, size * 4 / 3)) / 7)
         if len(first) < differ + max(1, spare(size)):
             # Too few parts hold anything to promise equal ones: empty parts sign as well.
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
@@ -87,7 +104,8 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                            "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64")})
+                            "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], "Int64"),
+                            "needed": [shared_at_least(s) if len(s) else 0 for s in sets]})
 
 
 def _with_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,14 +138,15 @@ def _signer(buckets: int):
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """Pairs of sets that share a signature of one bucket; for signatures with more than FEW
-    sets pairs with the smallest one, and a row with ``signature`` for each set."""
+    """Pairs of sets that share a signature of one bucket, and how many such ``n`` they share;
+    for signatures with more than FEW sets pairs with one of them, not counted in ``n``,
+    and a row with ``signature`` for each set."""
     def joined(column: str, kind: str) -> np.ndarray:
         return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
     node = np.repeat(joined("sets", "<i8"), joined("counts", "<u4"))
     sig = joined("signatures", "<u4")
-    order = np.lexsort((node, sig))
+    order = np.lexsort((mixed(node.astype(np.uint64) + sig % np.uint64(LEADERS)), sig))
     node, sig = node[order], sig[order]
     fresh = np.concatenate([[True], (sig[1:] != sig[:-1]) | (node[1:] != node[:-1])])
     node, sig = node[fresh], sig[fresh]
@@ -141,11 +160,14 @@ def _match(table: pa.Table) -> pa.Table:
     many = size > FEW
     star = many & (leader != node)
     pairs.append(np.stack([leader[star], node[star]]))
-    pair = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    apart = len(pairs[-1][0])
+    pair, which = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1, return_inverse=True)
+    which = which.ravel()
+    n = np.bincount(which[:len(which) - apart], minlength=pair.shape[1])
     wide = (np.int64(table["bucket"][0].as_py()) << 32) + sig[many].astype(np.int64)
     none = np.full(pair.shape[1], -1)
     return pa.table({"a": np.concatenate([pair[0], node[many]]), "b": np.concatenate([pair[1], node[many]]),
-                     "signature": np.concatenate([none, wide])})
+                     "signature": np.concatenate([none, wide]), "n": np.concatenate([n, np.ones(len(wide), np.int64)])})
 
 
 def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,8 +180,61 @@ def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
 
-def _similar(pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are alike enough."""
+def _promising(found: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``found`` that share as many signatures as similar sets must. Widely
+    shared ones are not matched pair by pair: a pair has no more of them than either set."""
+    wide = found.filter("signature >= 0").groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("wide"))
+    known = sizes.join(wide, "set_id", "left").select("set_id", "size", "needed", F.coalesce("wide", F.lit(0)))
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return (found.filter("signature < 0").groupBy("a", "b").agg(F.sum("n").alias("n"))
+            .join(known.toDF("a", "size_a", "needed_a", "wide_a"), "a").join(known.toDF("b", "size_b", "needed_b", "wide_b"), "b")
+            .filter((100 * small >= 75 * large) & (F.col("n") + F.least("wide_a", "wide_b") >= F.greatest("needed_a", "needed_b")))
+            .select("a", "b"))
+
+
+def _between_families(shared: DataFrame) -> DataFrame:
+    """Those of ``shared`` (item, node, root) whose item occurs in several families, with the
+    number of its ``members`` and its largest family, ``main``."""
+    common = (shared.groupBy("item", "root").count().groupBy("item")
+              .agg(F.sum("count").alias("members"), F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("families"))
+              .filter("families > 1").drop("families"))
+    return shared.join(common, "item")
+
+
+def _explode_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for node, root, text in zip(batch["node"], batch["root"], batch["text"]):
+            yield pd.DataFrame({"item": shingles(text).view(np.int64), "node": node, "root": root})
+
+
+def _across(shared: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different families (``root``) that can still be alike, given the widely
+    ``shared`` signatures (item, node, root).
+
+    Only sets with as many of them as any similar set shares are looked at. Of such a set's
+    shingles a similar one has three quarters; so without all but one of that number of its most
+    common shingles it still has one in common with each. Of the families that meet at a shingle
+    the members of the largest are never paired with each other."""
+    sets = first.withColumnRenamed("set_id", "node")
+    open_ = (_between_families(shared).groupBy("node", "root").count().join(sets, "node").filter("count >= needed")
+             .select("node", "root", "doc_id"))
+    grams = staged(texts.join(open_, "doc_id").select("node", "root", "text")
+                   .mapInPandas(_explode_grams, "item long, node long, root long").distinct(), "open-shingles")
+    each = Window.partitionBy("node")
+    few = staged(_between_families(grams).join(sets.select("node", "size"), "node")
+                 .withColumn("place", F.row_number().over(each.orderBy("members", "item"))).withColumn("has", F.count("*").over(each))
+                 .filter("place <= has - ceil(0.75 * size) + 1").select("item", "node", "root", "main", "size"), "rare-shingles")
+    other = few.select("item", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+    return (few.filter("root <> main").join(other, "item")
+            .filter("root <> root_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)")
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are alike enough; ``first`` names a document of each set."""
+    involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    grams = staged(texts.join(first.join(involved, "set_id", "left_semi"), "doc_id").select("set_id", "text")
+                   .mapInPandas(_with_grams, "set_id long, grams binary").dropDuplicates(["set_id"]), "shingle-sets")
     left = grams.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
     right = grams.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
     return pairs.join(left, "a").join(right, "b").mapInPandas(_alike, "a long, b long")
@@ -197,30 +272,20 @@ def link_similar(docs: DataFrame) -> DataFrame:
     without words have no shingles and are linked with nothing. Rows that repeat an id count
     as copies if their texts are alike, and have the same id anyway."""
     texts = docs.select("doc_id", "text")
-    measured = staged(texts.mapInPandas(_measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"), "measured")
+    measured = staged(texts.mapInPandas(_measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, needed long"), "measured")
     buckets = max(8, math.ceil(measured.count() / DOCUMENTS_PER_BUCKET))
     found = staged(texts.select("text").mapInPandas(_signer(buckets), "bucket long, sets binary, counts binary, signatures binary")
-                   .groupBy("bucket").applyInArrow(_match, "a long, b long, signature long"), "signature-pairs")
+                   .groupBy("bucket").applyInArrow(_match, "a long, b long, signature long, n long"), "signature-pairs")
     first = measured.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    pairs = staged(found.filter("signature < 0").select("a", "b").distinct(), "pairs")
-    involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    grams = staged(texts.join(first.join(involved, "set_id", "left_semi"), "doc_id").select("set_id", "text")
-                   .mapInPandas(_with_grams, "set_id long, grams binary").dropDuplicates(["set_id"]), "shingle-sets")
-    links = staged(_similar(pairs, grams), "links")
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("needed").alias("needed"))
+    pairs = staged(_promising(found, first.select("set_id", "size", "needed")), "pairs")
+    links = staged(_similar(pairs, texts, first), "links")
     family = components(links)
 
-    shared = (found.filter("signature >= 0").select("signature", F.col("a").alias("node")).join(family, "node", "left")
-              .select("signature", "node", F.coalesce("root", "node").alias("root")))
-    mixed_families = shared.groupBy("signature").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s")
-    open_ = shared.join(mixed_families.select("signature"), "signature", "left_semi")
-    often = (open_.groupBy("node").count().join(first, F.col("node") == F.col("set_id"))
-             .filter(F.col("count") >= F.least(F.lit(SPARE), F.floor(F.col("size") / 6))).select("node"))
-    rest = staged(open_.join(often, "node", "left_semi"), "open-signatures")
-    other = rest.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    across = (rest.withColumnRenamed("node", "a").join(other, "signature").filter("a < b AND root <> root_b")
-              .select("a", "b").distinct())
-    family = components(links.union(_similar(across, grams)))
+    shared = (found.filter("signature >= 0").select(F.col("signature").alias("item"), F.col("a").alias("node")).join(family, "node", "left")
+              .select("item", "node", F.coalesce("root", "node").alias("root")))
+    across = staged(_across(shared, texts, first), "pairs")
+    family = components(links.union(_similar(across, texts, first)))
 
     classes = first.join(family, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root"), "doc_id")
