@@ -54,7 +54,8 @@ def test_repeated_bytes(docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-def test_similar_sets(docs, texts):
+def plain_groups(texts: list[tuple]) -> dict[int, tuple[int, int]]:
+    """Number of shingles and smallest linked id of each text, by comparing all pairs."""
     sets, root = {}, {}
     for i, t, _ in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -65,8 +66,26 @@ def test_similar_sets(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(docs).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def variants_of_one_text() -> list[tuple]:
+    """Many made-up edits of one text, some alike, some only through others, some not at all."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(500)}" for _ in range(130)]
+    texts = []
+    for i in range(90):
+        edited = list(base)
+        for k in range(rng.randint(2, 14)):
+            edited[rng.randrange(len(edited))] = f"new{rng.randrange(9) if k % 2 else i}"
+        texts.append((i, " ".join(edited), "x"))
+    return texts
+
+
+def test_similar_sets(spark, docs, texts):
+    for df, rows in [(docs, texts), (spark.createDataFrame(variants_of_one_text(), SCHEMA), variants_of_one_text())]:
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(df).collect()}
+        assert got == plain_groups(rows)
 
 
 @pytest.mark.parametrize("windows_per_block", [200_000, 20])
