@@ -110,7 +110,10 @@ def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _with_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"set_id": batch["set_id"], "grams": [shingles(t).astype("<u4").tobytes() for t in batch["text"]]})
+        # Another text under the same document id is not the set that was asked for.
+        sets = [(i, s) for i, s in zip(batch["set_id"], map(shingles, batch["text"])) if len(s) and _set_id(s) == i]
+        yield pd.DataFrame({"set_id": pd.Series([i for i, _ in sets], dtype="int64"),
+                            "grams": pd.Series([s.astype("<u4").tobytes() for _, s in sets], dtype="object")})
 
 
 def _signer(buckets: int):
@@ -204,7 +207,8 @@ def _between_families(shared: DataFrame) -> DataFrame:
 def _explode_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for node, root, text in zip(batch["node"], batch["root"], batch["text"]):
-            yield pd.DataFrame({"item": shingles(text).view(np.int64), "node": node, "root": root})
+            if len(grams := shingles(text)) and _set_id(grams) == node:
+                yield pd.DataFrame({"item": grams.view(np.int64), "node": node, "root": root})
 
 
 def _across(shared: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
