@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -27,14 +28,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _TEXT_PER_STEP = 16_000_000
 _CACHED_WORDS = 1_000_000
-_MARKS = ".,;:!?$%#&*"
+_MARKS_AFTER_WORD = re.compile(r"(?<=[A-Za-z0-9])[.,;:!?$%#&*]+\Z")
 
 
 class WordTokenizer:
     """Token ids of texts from the ids of their words, which are kept between texts.
 
-    The vocabulary never joins text across white space, nor a letter with a mark in
-    ``_MARKS`` that follows it, so the pieces have the ids that they have in the whole text."""
+    The vocabulary never joins text across white space, nor a letter or digit with a mark that
+    follows it, so the pieces have the ids that they have in the whole text. It does join marks
+    with each other, as in ``).``: such runs stay whole. So do marks after letters beyond ASCII,
+    some of which end in a combining mark once normalised."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -44,7 +47,7 @@ class WordTokenizer:
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         known = self._known
-        cores = [w.rstrip(_MARKS) for w in words]
+        cores = [_MARKS_AFTER_WORD.sub("", w) for w in words]
         tails = [w[len(c):] for w, c in zip(words, cores)]
         if new := [w for w in {*cores, *tails} if w not in known]:
             if len(known) > _CACHED_WORDS:

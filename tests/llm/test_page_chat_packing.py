@@ -37,7 +37,8 @@ def test_archives_round_trip(spark, scratch_dir):
 
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
-    texts = ["Hello, World! it's 12 o'clock", None, "", "a " * 300, "Ünïcode … “quotes” x", "word\tword\n\nΣΑΣ."] * 3
+    texts = ["Hello, World! it's 12 o'clock", None, "", "a " * 300, "Ünïcode … “quotes” x", "word\tword\n\nΣΑΣ.",
+             'It is above). "yes". (x), [1]; he said "no!", f(x)... 5%). a.). İ. \u0958. e\u0301! <b>. it\'s.'] * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = pack_documents(docs, default_tokenizer(), window=64).collect()
     tokenizer = Tokenizer.from_file(default_tokenizer())
