@@ -2,8 +2,9 @@
 
 Every element gets its characters per tag, lowered where much of its text is in links. An
 article's parts are dense and lie together, so the element whose children's densities sum to
-the most holds it. Densities below the threshold, the least density on the way from the body
-to the densest element, are menus, notices and the like and are left out."""
+the most holds it, or the article or main element around that. On pages without these an article
+can be spread over several sections. All are kept that reach the threshold, the least density on
+the way from the body to the densest element, or that hold a paragraph's worth of text."""
 
 from __future__ import annotations
 
@@ -35,6 +36,8 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = frozenset("ul ol dl table article section div body aside nav footer header main".split())
 _SECTIONS = frozenset("section div td center body".split())
+_BOXES = _SECTIONS | frozenset("article main form table tbody tr".split())
+_LISTS = frozenset("ul ol dl".split())
 
 
 class Node:
@@ -168,6 +171,31 @@ def _container(node: Node) -> Node:
     return next((n for tags in (("article", "main"), _SECTIONS) for n in around if n.tag in tags), around[-1])
 
 
+def _leave_out_sparse(root: Node, best: Node, threshold: float) -> None:
+    """Drop what is not part of an article that lies in several sections of ``root``.
+
+    A section belongs to it if most of its text is not in links and it has at least the text of an
+    average element around ``best``, or is dense and has elements of its own: a bare line, such as
+    a notice, is always dense. What lies between such sections belongs to it too."""
+    part = _container(best)
+    paragraph = part.chars / max(part.tags, 1)
+
+    def belongs(node: Node) -> bool:
+        plain = node.chars - node.link_chars
+        return node.tag in _BOXES and plain > node.link_chars and (plain >= paragraph or (node.tags > 0 and node.density >= threshold))
+
+    stack = [root]
+    while stack:
+        children = [c for c in stack.pop().children() if not c.dropped]
+        kept = [i for i, c in enumerate(children) if belongs(c)]
+        if not kept:
+            continue
+        for i, c in enumerate(children):
+            links = c.tag in _BOXES | _LISTS and 2 * c.link_chars > c.chars
+            c.dropped = links or (c.tag in _SECTIONS and not kept[0] <= i <= kept[-1])
+        stack.extend(children[i] for i in kept)
+
+
 def blocks(node: Node) -> list[str]:
     """The text of ``node`` by block, white space collapsed, without empty blocks."""
     found, line = [], []
@@ -199,8 +227,13 @@ def main_text(html: str | None) -> str:
     """The article's blocks, joined by blank lines; empty for a page without text."""
     if not html:
         return ""
-    best, _ = main_element(page_tree(html))
-    return "\n\n".join(blocks(_container(best)))
+    root = page_tree(html)
+    best, threshold = main_element(root)
+    article = _container(best)
+    if article.tag not in ("article", "main"):
+        _leave_out_sparse(root, best, threshold)
+        article = root
+    return "\n\n".join(blocks(article))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

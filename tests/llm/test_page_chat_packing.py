@@ -61,6 +61,17 @@ def test_article_without_its_surroundings():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def test_article_of_several_sections():
+    long, short = [[f"{w}{i} " + "tea goes well with milk " * n + "." for i in range(5)] for w, n in (("a", 12), ("b", 5))]
+    first, second = ["".join(f"<p>{t}</p>" for t in part) for part in (long, short)]
+    menu = "<div><ul>" + "<li><a href=x>Another page</a></li>" * 9 + "</ul></div>"
+    for a, b in [("<div>", "</div>"), ("<section>", "</section>"), ("<div><div>", "</div></div>"), ("<table><tr><td>", "</table>")]:
+        for parts in ((first, first), (first, second), (second, first)):
+            page = f"<body>{menu}<div>All rights reserved</div><h1>On tea</h1>{a}{parts[0]}{b}{a}{parts[1]}{b}{menu}</body>"
+            want = ["On tea", *(t for p in parts for t in (long if p is first else short))]
+            assert main_text(page).split("\n\n") == want
+
+
 def test_quality_rules_tell_noise_from_prose(spark):
     good = [(i, f"A plain sentence about item {i}, with words that differ from each other.", 1) for i in range(0, 120)]
     bad = [(i, "BUY!!! NOW!!! $$$ " * (1 + i % 7), 0) for i in range(120, 240)]
