@@ -36,19 +36,20 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = frozenset("ul ol dl table article section div body aside nav footer header main".split())
 _SECTIONS = frozenset("section div td center body".split())
-_BOXES = _SECTIONS | frozenset("article main form table tbody tr".split())
+_BOXES = _SECTIONS | NOT_ARTICLE | frozenset("article main header table tbody tr".split())
 _LISTS = frozenset("ul ol dl".split())
 
 
 class Node:
     """An element with its text counts; ``parts`` holds texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "dropped", "aside", "own", "plain", "chars", "tags", "link_chars", "link_tags",
+                 "density")
 
-    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: "Node | None", dropped: bool = False, aside: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.aside = tag, parent, dropped, aside
         self.parts: list[Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
     def children(self) -> list["Node"]:
@@ -82,21 +83,25 @@ class PageTree(HTMLParser):
             self._close({"p"}, _SCOPE | {"td", "th", "li"})
         if tag in _CLOSES:
             self._close(_CLOSES[tag], _SCOPE)
-        node = Node(tag, self.at, self._is_aside(tag, dict(attrs)))
+        named = dict(attrs)
+        node = Node(tag, self.at, self._is_hidden(tag, named), self._is_aside(tag, named))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
 
+    def _is_hidden(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        return (tag in NOT_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true"
+                or bool(re.search(r"display\s*:\s*none", attrs.get("style") or "", re.I)))
+
     def _is_aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in NOT_TEXT or tag in NOT_ARTICLE or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+        """Whether tag, role or names say that the element is not part of the article."""
+        if tag in NOT_ARTICLE:
             return True
         if tag == "header" and not any(n.tag in ("article", "main") for n in self._open()):
             return True
         if (attrs.get("role") or "").lower() in ARTICLE_ROLES:
             return True
-        if re.search(r"display\s*:\s*none", attrs.get("style") or "", re.I):
-            return True
-        return tag not in ("article", "main") and any(ASIDE_NAMES.search(attrs.get(a) or "") for a in ("class", "id"))
+        return any(ASIDE_NAMES.search(attrs.get(a) or "") for a in ("class", "id"))
 
     def _open(self) -> Iterator[Node]:
         node: Node | None = self.at
@@ -113,12 +118,14 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
+        self.at.own += len("".join(data.split()))
 
 
 def page_tree(html: str) -> Node:
     parser = PageTree()
     parser.feed(html)
     parser.close()
+    _drop_asides(parser.root)
     return parser.root
 
 
@@ -130,11 +137,39 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
+def _around(node: Node) -> list[Node]:
+    """``node`` and the elements that it lies in, from the inside out."""
+    around = [node]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    return around
+
+
+def _drop_asides(root: Node) -> None:
+    """Drop what tag, role or names call an aside, unless the article lies in it.
+
+    Whole pages can lie in one form, and names such as ``with-sidebar`` belong to wrappers. So an
+    element stays if it holds the longest article or main element, or most of the page's text
+    outside links. Long comments beside an article are still dropped."""
+    nodes = _in_order(root)
+    for node in reversed(nodes):
+        node.plain = 0 if node.tag == "a" else node.plain + node.own
+        if node.parent is not None:
+            node.parent.plain += node.plain
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.plain and not n.aside]
+    longest = max(articles, key=lambda n: (n.tag == "article", n.plain), default=None)
+    holders = set(_around(longest)) if longest else set()
+    for node in nodes:
+        if node.aside and node.tag not in ("article", "main") and node not in holders:
+            beside = longest is not None and node.tag != "form" and longest not in _around(node)
+            node.dropped = beside or 2 * node.plain <= root.plain
+
+
 def measure(root: Node) -> list[Node]:
     """Set the composite text density of every element that counts."""
     nodes = _in_order(root)
     for node in reversed(nodes):
-        node.chars += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        node.chars += node.own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
         if node.parent is not None:
@@ -165,9 +200,7 @@ def main_element(root: Node) -> tuple[Node, float]:
 def _container(node: Node) -> Node:
     """The article or main element around ``node``, or else the nearest section of the page, so
     that headings beside a dense part and articles of one paragraph stay whole."""
-    around = [node]
-    while around[-1].parent is not None:
-        around.append(around[-1].parent)
+    around = _around(node)
     return next((n for tags in (("article", "main"), _SECTIONS) for n in around if n.tag in tags), around[-1])
 
 
@@ -182,7 +215,8 @@ def _leave_out_sparse(root: Node, best: Node, threshold: float) -> None:
 
     def belongs(node: Node) -> bool:
         plain = node.chars - node.link_chars
-        return node.tag in _BOXES and plain > node.link_chars and (plain >= paragraph or (node.tags > 0 and node.density >= threshold))
+        full = plain >= paragraph or (node.tags > 0 and node.density >= threshold)
+        return node.tag in _BOXES and plain > node.link_chars and full
 
     stack = [root]
     while stack:

@@ -72,6 +72,18 @@ def test_article_of_several_sections():
             assert main_text(page).split("\n\n") == want
 
 
+def test_article_inside_a_form_or_a_wrapper_named_for_its_surroundings():
+    texts = [f"Part {i} " + "tea goes well with milk " * 9 + "." for i in range(6)]
+    text = "".join(f"<p>{t}</p>" for t in texts)
+    comments = "<div id=comments><article class=comment><p>" + "I like tea. " * 200 + "</p></article></div>"
+    sidebar = "<div class=sidebar><p>Read more about coffee.</p></div>"
+    for page in (f"<form id=f><div>{text}</div>{sidebar}</form>", f"<div class='content with-sidebar'>{text}{sidebar}</div>",
+                 f"<div class=no-comments><div>{text}</div></div>", f"<main><form>{text}</form></main>",
+                 f"<main><div class='with-sidebar'><article>{text}</article>{sidebar}</div></main>",
+                 f"<div class='with-sidebar'><article>{text}</article>{comments}</div>", f"<article>{text}</article>{comments}"):
+        assert main_text(f"<body><nav><a href=x>Home</a></nav>{page}</body>").split("\n\n") == texts
+
+
 def test_quality_rules_tell_noise_from_prose(spark):
     good = [(i, f"A plain sentence about item {i}, with words that differ from each other.", 1) for i in range(0, 120)]
     bad = [(i, "BUY!!! NOW!!! $$$ " * (1 + i % 7), 0) for i in range(120, 240)]
