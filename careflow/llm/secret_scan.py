@@ -26,11 +26,17 @@ class SecretRule:
     shortest: int = 1
 
 
+#: A private key to its END line or, where that is missing, over its headers and base64 lines.
+_PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:"
+                r"[^-]*+(?:-[^-]++)*+-{5,}END [A-Z ]{0,30}PRIVATE KEY-----"
+                r"|(?:\s+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:[^A-Za-z0-9+/=-]{0,20}+[A-Za-z0-9+/=]{16,}+)*+"
+                r"(?:[^A-Za-z0-9+/=-]{1,20}+[A-Za-z0-9+/=]++(?=[^A-Za-z0-9+/=\n\\]*+(?:[\n\\]|\Z)))?+)")
+
 RULES = (
     SecretRule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("repository", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )

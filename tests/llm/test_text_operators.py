@@ -123,6 +123,22 @@ def test_secrets(spark):
     assert got[0][2] == 'é [REDACTED]" and token: abc' and got[3][2] == "[REDACTED] [REDACTED]"
 
 
+def test_redacted_text_holds_nothing_of_a_private_key(spark):
+    # The keys are random characters made up for the test.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=n)) for n in [64] * 25 + [22]]
+    begin, end, headers = ("-----%s RSA PRIVATE KEY-----" % "BEGIN", "-----END RSA PRIVATE KEY-----",
+                           ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""])
+    keys = [glue.join([begin, *head, *lines, *tail]) for glue in ("\n", "\r\n", "\n  ", "\\n", "\n> ", " ")
+            for head in ([], headers) for tail in ([end], []) if not (head and glue in ("\\n", "\n> ", " "))]
+    rows = [(i, f"My key: {key}\nPlease keep it.", "x") for i, key in enumerate(keys)]
+    rows += [(100, f"The line {begin} starts a key.", "x"), (101, "\n".join([begin, *lines * 4000]), "x")]
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA))
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", redacted(F.col("text"), F.col("secrets")).alias("clean")).collect()}
+    assert clean.pop(100) == "The line [REDACTED] starts a key." and clean.pop(101) == "[REDACTED]"
+    assert set(clean.values()) == {"My key: [REDACTED]\nPlease keep it."}
+
+
 def test_every_match_holds_its_trigrams():
     trigrams = {r.kind: mandatory_trigrams(r.pattern) for r in RULES}
     assert trigrams["hex"] == [] and any(c <= {"sec", "ret"} for c in trigrams["assign"])
