@@ -2,15 +2,16 @@
 
 Edits of one delivery must apply in order (a receipt only counts once the package is
 dispatched), but edits of different deliveries are independent. The replay
-therefore runs in **rounds**: round r applies, to every delivery at once, its r-th
-edit by (entered_at, edit_id). The number of rounds is the largest number of edits
-any one delivery has, not the number of edits.
+therefore gathers each delivery's edits, ordered by (entered_at, edit_id), and folds
+them into its row in one pass.
 
-Only the touched deliveries form the working set; after each round it is written
-as a version of a state table together with the round number, so a stopped replay
-resumes from the last completed round and ends with the same table. The final
-deliveries table is the stored one with the working set merged in, plus the rows
-appended by accepted bookings.
+A dispatch of a delivery id that is not stored yet inserts it, as an uploaded dispatch
+line does; edits of that id before its first accepted dispatch have no row to change.
+
+Only the touched deliveries form the working set; it is written as a version of a state
+table together with the number of edits per delivery it includes, so a stopped replay
+resumes from there and ends with the same table. The final deliveries table is the
+stored one with the working set merged in, plus the rows appended by accepted bookings.
 
 Replay applies each edit as an Admin user: the staff name is the edit's
 entered_by, the day is its entered date (else the day of entered_at), the site of
@@ -25,63 +26,58 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from careflow.functions.columns import blank_missing, differs, is_missing, month_name, not_in, parse_day, utc_day
 from careflow.operators.edits import merge_changes
 from careflow.operators.ordering import with_row_number
+from careflow.operators.relational import where_key_in
 from careflow.plans.workflow import booking_candidates
 from careflow.session import fresh_folder
 from careflow.sources.snapshots import load_state, publish, read_latest, store_state
 from careflow.sources.tables import DELIVERIES_SCHEMA, load
 
 COLLECTED = ["Full", "Partial"]
-E = "e_"  # prefix of edit columns inside a round
-
-
-def _e(c: str) -> Column:
-    return F.col(E + c)
-
+#: What the stages read of an edit.
+EDIT_FIELDS = ["stage", "status", "entered_at", "entered_date", "entered_by", "location", "transfer_to", "mvc", "comments", "corrected"]
 
-def _day() -> Column:
-    return F.coalesce(parse_day(_e("entered_date")), utc_day(_e("entered_at")))
 
-
-def stage_rules() -> dict:
+def stage_rules(delivery: Column, edit: Column) -> dict[str, tuple[Column, Column, dict[str, Column]]]:
     """Per stage: (queue predicate, accepted predicate, {column: new value})."""
-    site_in = _e("location")
+    site_in = edit["location"]
+    day = F.coalesce(parse_day(edit["entered_date"]), utc_day(edit["entered_at"]))
     return {
         "consultation": (
-            (F.col("booking_status") == "Booked") & F.col("consultation_status").isNull(),
-            _e("status") == "Consulted",
-            {"consultation_status": F.lit("Consulted"), "consultation_date": _day(), "location": _e("location")}),
+            (delivery["booking_status"] == "Booked") & delivery["consultation_status"].isNull(),
+            edit["status"] == "Consulted",
+            {"consultation_status": F.lit("Consulted"), "consultation_date": day, "location": edit["location"]}),
         "dispatch": (
             F.lit(True), F.lit(True),
-            {"dispatched_status": blank_missing(_e("status")), "dispatched_date": _day(),
+            {"dispatched_status": blank_missing(edit["status"]), "dispatched_date": day,
              "dispatched_by": F.lit("Warehouse"), "transaction_type": F.lit("Dispatch")}),
         "receipt": (
-            differs("received_status", "Received") & (F.col("transaction_type") == "Dispatch"),
-            _e("status") == "Received",
-            {"received_status": F.lit("Received"), "received_date": _day(), "received_by": _e("entered_by"),
-             "received_comments": _e("comments"), "transaction_type": F.lit("Receipt")}),
+            differs(delivery["received_status"], "Received") & (delivery["transaction_type"] == "Dispatch"),
+            edit["status"] == "Received",
+            {"received_status": F.lit("Received"), "received_date": day, "received_by": edit["entered_by"],
+             "received_comments": edit["comments"], "transaction_type": F.lit("Receipt")}),
         "collection": (
-            (F.col("received_status") == "Received") & (F.col("transaction_type") == "Receipt")
-            & not_in("collection_status", COLLECTED),
-            _e("status").isin(COLLECTED),
-            {"collection_status": _e("status"), "collection_date": _day(), "dispensed_by": _e("entered_by"),
-             "mvc": _e("mvc"), "collection_comments": _e("comments")}),
+            (delivery["received_status"] == "Received") & (delivery["transaction_type"] == "Receipt")
+            & not_in(delivery["collection_status"], COLLECTED),
+            edit["status"].isin(COLLECTED),
+            {"collection_status": edit["status"], "collection_date": day, "dispensed_by": edit["entered_by"],
+             "mvc": edit["mvc"], "collection_comments": edit["comments"]}),
         "transfer_out": (
-            (F.col("dispatched_status") == "Dispatched") & F.col("location").isNotNull(),
-            _e("status") == "Transferred",
-            {"transfer_status": F.lit("Transferred"), "transfer_from": F.col("location"),
-             "transfer_to": _e("transfer_to"), "transferred_by": _e("entered_by"),
-             "transfer_date": F.coalesce(F.col("received_date"), _day()), "transfer_comments": _e("comments"),
+            (delivery["dispatched_status"] == "Dispatched") & delivery["location"].isNotNull(),
+            edit["status"] == "Transferred",
+            {"transfer_status": F.lit("Transferred"), "transfer_from": delivery["location"],
+             "transfer_to": edit["transfer_to"], "transferred_by": edit["entered_by"],
+             "transfer_date": F.coalesce(delivery["received_date"], day), "transfer_comments": edit["comments"],
              "transaction_type": F.lit("Transfer Out")}),
         "transfer_in": (
-            (F.col("dispatched_status") == "Dispatched") & (F.col("transfer_to") == site_in)
-            & differs("location", site_in),
-            _e("status") == "Received",
-            {"location": site_in, "received_status": F.lit("Received"), "received_date": _day(),
-             "received_by": _e("entered_by"), "transfer_comments": _e("comments"),
+            (delivery["dispatched_status"] == "Dispatched") & (delivery["transfer_to"] == site_in)
+            & differs(delivery["location"], site_in),
+            edit["status"] == "Received",
+            {"location": site_in, "received_status": F.lit("Received"), "received_date": day,
+             "received_by": edit["entered_by"], "transfer_comments": edit["comments"],
              "transaction_type": F.lit("Transfer In")}),
         "mvc_correction": (
-            F.lit(True), F.coalesce(_e("corrected"), F.lit(False)),
-            {"mvc": _e("mvc"), "collection_date": _day()}),
+            F.lit(True), F.coalesce(edit["corrected"], F.lit(False)),
+            {"mvc": edit["mvc"], "collection_date": day}),
     }
 
 
@@ -104,28 +100,24 @@ def rejected_batches(edits: DataFrame) -> DataFrame:
     return edits.where(bad).select("batch_id").distinct()
 
 
-def apply_round(state: DataFrame, round_edits: DataFrame) -> DataFrame:
-    """Apply one edit per delivery (already ranked into this round) to the state."""
-    rules = stage_rules()
-    e = round_edits.select([F.col(c).alias(E + c) for c in round_edits.columns])
-    j = state.join(e, state["id"] == e[E + "delivery_id"], "left")
-    stage = _e("stage")
-    ok = F.coalesce(_e("rejected"), F.lit(True)) == F.lit(False)
-    hit = {s: ok & (stage == s) & F.coalesce(q & a, F.lit(False)) for s, (q, a, _) in rules.items()}
-    out = []
-    for field in state.schema.fields:
-        c = field.name
-        expr = F.col(c)
-        for s, (_, _, sets) in rules.items():
-            if c in sets:
-                expr = F.when(hit[s], sets[c].cast(field.dataType)).otherwise(expr)
-        if c == "modified_at":
-            any_hit = F.lit(False)
-            for h in hit.values():
-                any_hit = any_hit | h
-            expr = F.when(any_hit, _e("entered_at")).otherwise(expr)
-        out.append(expr.alias(c))
-    return j.select(*out)
+def fold_edits(state: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply each delivery's ``edits`` to its row of ``state``, in the order of ``round``."""
+    fields = state.schema.fields
+    ordered = (edits.groupBy(F.col("delivery_id").alias("_id"))
+               .agg(F.array_sort(F.collect_list(F.struct("round", *EDIT_FIELDS))).alias("_edits")))
+
+    def apply(delivery: Column, edit: Column) -> Column:
+        after = delivery
+        for stage, (queued, accepted, sets) in stage_rules(delivery, edit).items():
+            new = sets | {"modified_at": edit["entered_at"]}
+            changed = F.struct(*[new.get(f.name, delivery[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+            after = F.when((edit["stage"] == stage) & queued & accepted, changed).otherwise(after)
+        return after
+
+    row = F.struct(*[F.col(f.name) for f in fields])
+    return (state.join(ordered, state["id"] == ordered["_id"], "left")
+            .select(F.when(F.col("_edits").isNull(), row).otherwise(F.aggregate("_edits", row, apply)).alias("_row"))
+            .select("_row.*"))
 
 
 def _ranked(edits: DataFrame, key: str) -> DataFrame:
@@ -136,34 +128,40 @@ def _ranked(edits: DataFrame, key: str) -> DataFrame:
 def replay(spark: SparkSession, deliveries: DataFrame, edits: DataFrame, roster: DataFrame, state_root: str,
            stop_after: int | None = None) -> DataFrame | None:
     """Run (or resume) the replay. Returns the final deliveries, or None when stopped
-    early by ``stop_after`` rounds (used to exercise resumption)."""
+    early after ``stop_after`` edits per delivery (used to exercise resumption)."""
     unique = edits.dropDuplicates(["edit_id"])
     bad = rejected_batches(unique).withColumn("rejected", F.lit(True))
     flagged = unique.join(bad, "batch_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
-    keyed = _ranked(flagged.where((F.col("stage") != "booking") & F.col("delivery_id").isNotNull()), "delivery_id")
-    keyed = keyed.cache()
+    staged = flagged.where((F.col("stage") != "booking") & F.col("delivery_id").isNotNull() & ~F.col("rejected"))
+    place = F.struct("entered_at", "edit_id")
+    dispatched = staged.where(F.col("stage") == "dispatch").groupBy("delivery_id").agg(F.min(place).alias("_first"))
+    inserted = where_key_in(dispatched, deliveries, ["delivery_id"], ["id"], present=False)
+    staged = staged.join(inserted, "delivery_id", "left").where(F.col("_first").isNull() | (place >= F.col("_first")))
+    keyed = _ranked(staged.drop("_first"), "delivery_id").cache()
     rounds = keyed.agg(F.max("round")).collect()[0][0] or 0
 
-    # The state names the round completed and the exact working-set version written
+    # The state names the last round included and the exact working-set version written
     # for it, so a stop between writing a version and storing the state resumes from
-    # the previous round's version.
+    # the version before.
     stored = load_state(spark, state_root)
     if stored:
         done, work_path = stored["round"], stored["work_path"]
     else:
         start = deliveries.join(keyed.select(F.col("delivery_id").alias("id")).distinct(), "id", "left_semi")
+        start = start.unionByName(inserted.select(F.col("delivery_id").alias("id")), allowMissingColumns=True)
         done, work_path = 0, publish(start, state_root + "/work")
         store_state(spark, state_root, {"round": 0, "work_path": work_path})
     work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
-    for r in range(done + 1, rounds + 1):
-        if stop_after is not None and r > stop_after:
-            return None
-        work_path = publish(apply_round(work, keyed.where(F.col("round") == r).drop("round")), state_root + "/work")
-        store_state(spark, state_root, {"round": r, "work_path": work_path})
+    last = rounds if stop_after is None else min(stop_after, rounds)
+    if last > done:
+        work_path = publish(fold_edits(work, keyed.where(F.col("round").between(done + 1, last))), state_root + "/work")
+        store_state(spark, state_root, {"round": last, "work_path": work_path})
         work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
+    if last < rounds:
+        return None
 
-    merged = merge_changes(deliveries, work, "id")
-    booked = replay_bookings(deliveries, flagged.where(F.col("stage") == "booking"), roster)
+    merged = merge_changes(deliveries, work, "id", insert=True)
+    booked = replay_bookings(merged, flagged.where(F.col("stage") == "booking"), roster)
     return merged.unionByName(booked, allowMissingColumns=True)
 
 

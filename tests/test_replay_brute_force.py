@@ -46,6 +46,8 @@ def _sequential(deliveries, edits):
            and any(_missing(e[f]) for f in required[e["stage"]])}
     rows = {d["id"]: dict(d) for d in deliveries}
     for e in sorted(edits, key=lambda e: (e["entered_at"], e["edit_id"])):
+        if e["stage"] == "dispatch" and e["delivery_id"] is not None and e["batch_id"] not in bad:
+            rows.setdefault(e["delivery_id"], dict.fromkeys(deliveries[0]) | {"id": e["delivery_id"]})
         d = rows.get(e["delivery_id"])
         if d is None or e["stage"] == "booking" or e["batch_id"] in bad:
             continue
@@ -93,14 +95,19 @@ def _norm(v):
 
 
 def test_replay_matches_sequential_python(spark, sf0001, scratch_dir):
+    """Some deliveries are taken out of the table, so that their dispatches insert them."""
     deliveries = pq.read_table(os.path.join(sf0001, "deliveries.parquet")).to_pylist()
     edits = {e["edit_id"]: e for e in pq.read_table(os.path.join(sf0001, "stage_edits.parquet")).to_pylist()}
+    dispatched = sorted({e["delivery_id"] for e in edits.values() if e["stage"] == "dispatch" and e["delivery_id"]})
+    absent = dispatched[::3]
+    deliveries = [row for row in deliveries if row["id"] not in absent]
     want = _sequential(deliveries, list(edits.values()))
     d, e, r = (load(spark, sf0001, t) for t in ["deliveries", "stage_edits", "roster"])
+    d = d.where(~d["id"].isin(absent))
     got = RP.replay(spark, d, e, r, scratch_dir + "/state")
-    known = {row["id"] for row in deliveries}
-    rows = [row.asDict() for row in got.collect() if row.id in known]
-    assert len(rows) == len(known)
+    all_rows = [row.asDict() for row in got.collect()]
+    rows = [row for row in all_rows if row["id"] in want]
+    assert len(rows) == len(want) > len(deliveries) and len({row["id"] for row in all_rows}) == len(all_rows)
     for row in rows:
         expect = want[row["id"]]
         for c, v in row.items():
