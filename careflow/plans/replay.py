@@ -16,8 +16,8 @@ stored one with the working set merged in, plus the rows appended by accepted bo
 Replay applies each edit as an Admin user: the staff name is the edit's
 entered_by, the day is its entered date (else the day of entered_at), the site of
 a transfer-in is the edit's location and of a transfer-out the package's own site.
-A batch holding an accepted-status edit with a missing required field is rejected
-whole, as in the interactive stages."""
+If one of a batch's accepted-status edits of a stage lacks a required field, the batch's edits
+of that stage are rejected together, as in the interactive stages; its other stages count."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from careflow.functions.columns import blank_missing, differs, is_missing, month
 from careflow.operators.edits import merge_changes
 from careflow.operators.ordering import with_row_number
 from careflow.operators.relational import where_key_in
-from careflow.plans.workflow import booking_candidates
+from careflow.plans.workflow import booking_candidates, uploaded_deliveries
 from careflow.session import fresh_folder
 from careflow.sources.snapshots import load_state, publish, read_latest, store_state
 from careflow.sources.tables import DELIVERIES_SCHEMA, load
@@ -86,7 +86,7 @@ REQUIRED = {"booking": ["doctor_name"], "consultation": ["location"], "collectio
 
 
 def rejected_batches(edits: DataFrame) -> DataFrame:
-    """Batches with an accepted-status edit lacking a required field."""
+    """Batches and stages with an accepted-status edit lacking a required field."""
     accepted = {"booking": F.col("status") == "Booked", "consultation": F.col("status") == "Consulted",
                 "collection": F.col("status").isin(COLLECTED),
                 "mvc_correction": F.coalesce(F.col("corrected"), F.lit(False))}
@@ -97,7 +97,7 @@ def rejected_batches(edits: DataFrame) -> DataFrame:
         for f in fields[1:]:
             miss = miss | is_missing(f)
         bad = bad | ((F.col("stage") == stage) & F.coalesce(ok, F.lit(False)) & miss)
-    return edits.where(bad).select("batch_id").distinct()
+    return edits.where(bad).select("batch_id", "stage").distinct()
 
 
 def fold_edits(state: DataFrame, edits: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def replay(spark: SparkSession, deliveries: DataFrame, edits: DataFrame, roster:
     early after ``stop_after`` edits per delivery (used to exercise resumption)."""
     unique = edits.dropDuplicates(["edit_id"])
     bad = rejected_batches(unique).withColumn("rejected", F.lit(True))
-    flagged = unique.join(bad, "batch_id", "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
+    flagged = unique.join(bad, ["batch_id", "stage"], "left").withColumn("rejected", F.coalesce("rejected", F.lit(False)))
     staged = flagged.where((F.col("stage") != "booking") & F.col("delivery_id").isNotNull() & ~F.col("rejected"))
     place = F.struct("entered_at", "edit_id")
     dispatched = staged.where(F.col("stage") == "dispatch").groupBy("delivery_id").agg(F.min(place).alias("_first"))
@@ -148,7 +148,8 @@ def replay(spark: SparkSession, deliveries: DataFrame, edits: DataFrame, roster:
         done, work_path = stored["round"], stored["work_path"]
     else:
         start = deliveries.join(keyed.select(F.col("delivery_id").alias("id")).distinct(), "id", "left_semi")
-        start = start.unionByName(inserted.select(F.col("delivery_id").alias("id")), allowMissingColumns=True)
+        new = uploaded_deliveries(inserted.select(F.col("delivery_id").alias("id"), F.col("_first.entered_at").alias("entered_at")))
+        start = start.unionByName(new, allowMissingColumns=True)
         done, work_path = 0, publish(start, state_root + "/work")
         store_state(spark, state_root, {"round": 0, "work_path": work_path})
     work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)

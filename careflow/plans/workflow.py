@@ -8,7 +8,8 @@ Every stage follows one shape:
    ones (the entered status and membership of the queue: a semi-join);
 3. **validate** per batch: one failing accepted edit rejects its whole batch;
 4. build the **changes** (key plus written columns) and **merge** them into a new
-   deliveries snapshot. The batch applies wholly or not at all.
+   deliveries snapshot, which rewrites the changed cycles only. The batch applies wholly
+   or not at all.
 
 Stage functions return the changes. ``staff_name`` and ``as_of`` may be literals or
 column expressions over the edit row (used when replaying edits)."""
@@ -25,8 +26,9 @@ from careflow.operators.ordering import with_row_number
 from careflow.operators.relational import where_key_in
 from careflow.operators.scope import scope_queue
 from careflow.session import fresh_folder
-from careflow.sources.snapshots import clustered_by, latest_path, next_version, publish, read_latest, snapshot_versions
-from careflow.sources.tables import DELIVERIES_SCHEMA, load
+from careflow.sources.snapshots import (has_value_in, latest_path, next_version, publish, publish_partitions, read_latest,
+                                        snapshot_versions)
+from careflow.sources.tables import DELIVERIES_SCHEMA, load, table_path
 
 AS_OF = dt.date(2025, 12, 31)
 STAFF = "Duty Officer"
@@ -145,6 +147,10 @@ def dispatch_upload(deliveries: DataFrame, edits: DataFrame, department: str = "
                     as_of=AS_OF) -> DataFrame:
     """Uploaded dispatch lines (latest per delivery id): blanks cleaned, date defaulted,
     department stamped. ``inserted`` marks ids the store does not hold yet."""
+    return _dispatch_lines(deliveries, edits, department, as_of).drop("entered_at")
+
+
+def _dispatch_lines(deliveries: DataFrame, edits: DataFrame, department: str, as_of) -> DataFrame:
     upload = latest_edits(edits, "dispatch")
     known = where_key_in(upload.select("delivery_id"), deliveries, ["delivery_id"], ["id"]) \
         .withColumn("_known", F.lit(False))
@@ -152,7 +158,14 @@ def dispatch_upload(deliveries: DataFrame, edits: DataFrame, department: str = "
     return joined.select(
         F.col("delivery_id").alias("id"), blank_missing("status").alias("dispatched_status"),
         _entered_or(as_of).alias("dispatched_date"), F.lit(department).cast("string").alias("dispatched_by"),
-        F.lit("Dispatch").alias("transaction_type"), F.col("_known").isNull().alias("inserted"))
+        F.lit("Dispatch").alias("transaction_type"), F.col("_known").isNull().alias("inserted"), "entered_at")
+
+
+def uploaded_deliveries(lines: DataFrame) -> DataFrame:
+    """New delivery rows for dispatched ids that the store lacks. An upload names no patient and no
+    cycle: patient number and title are blank, the cycle is 0; the row dates from its entry."""
+    return (lines.withColumn("uhid", F.lit("")).withColumn("title", F.lit("")).withColumn("cycle", F.lit(0))
+            .withColumnRenamed("entered_at", "modified_at"))
 
 
 # ---------------------------------------------------------------- booking
@@ -166,16 +179,14 @@ def booking_candidates(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
             .withColumn("next_cycle", (F.coalesce(F.col("max_cycle"), F.lit(1)) + 1).cast("int")))
 
 
-def book_patients(roster: DataFrame, deliveries: DataFrame, edits: DataFrame, as_of=AS_OF,
-                  staff_name=STAFF, applied: DataFrame | None = None) -> DataFrame:
-    """Accepted booking edits on the roster become new delivery rows with the next cycle.
+def booking_rows(roster: DataFrame, deliveries: DataFrame, edits: DataFrame, as_of=AS_OF,
+                 staff_name=STAFF, applied: DataFrame | None = None) -> DataFrame:
+    """The deliveries that accepted booking edits ask for, with their ``edit_id`` and whether the
+    store already holds a package of that patient and cycle (``stored``).
 
     One edit per uhid (the latest); the roster row with the smallest roster_id; a
-    batch with an accepted edit lacking a doctor is rejected whole; a (uhid, cycle)
-    already stored is not appended again; new ids continue above the current maximum
-    in (uhid, cycle) order. ``applied`` lists edit_ids booked by earlier runs; they
-    are skipped, so a rerun appends nothing (the next cycle would otherwise be
-    recomputed from the grown table)."""
+    batch with an accepted edit lacking a doctor is rejected whole. ``applied`` lists
+    edit_ids that earlier runs dealt with; they are skipped."""
     latest = latest_edits(edits, "booking", key="uhid").where(F.col("status") == "Booked")
     if applied is not None:
         latest = latest.join(applied.select("edit_id"), "edit_id", "left_anti")
@@ -193,10 +204,23 @@ def book_patients(roster: DataFrame, deliveries: DataFrame, edits: DataFrame, as
         F.concat(F.col("patient_name"), month_name(as_of_col), F.col("next_cycle").cast("string")).alias("title"),
         as_column(staff_name).cast("string").alias("booked_by"), F.lit("Booking").alias("transaction_type"),
         "edit_id")
-    new_rows = where_key_in(rows, deliveries, ["uhid", "cycle"], present=False)
+    stored = where_key_in(rows.select("uhid", "cycle").distinct(), deliveries, ["uhid", "cycle"]).withColumn("stored", F.lit(True))
+    return rows.join(stored, ["uhid", "cycle"], "left").withColumn("stored", F.col("stored").isNotNull())
+
+
+def _with_new_ids(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows that are not stored yet, with ids above the largest one, in (uhid, cycle) order."""
     max_id = deliveries.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).collect()[0]["m"]
-    return with_row_number(new_rows, ["uhid", "cycle"], "id", start=max_id + 1).drop("edit_id") \
-        if applied is None else with_row_number(new_rows, ["uhid", "cycle"], "id", start=max_id + 1)
+    return with_row_number(rows.where(~F.col("stored")).drop("stored"), ["uhid", "cycle"], "id", start=max_id + 1)
+
+
+def book_patients(roster: DataFrame, deliveries: DataFrame, edits: DataFrame, as_of=AS_OF,
+                  staff_name=STAFF, applied: DataFrame | None = None) -> DataFrame:
+    """Accepted booking edits on the roster become new delivery rows with the next cycle (see
+    ``booking_rows``); a (uhid, cycle) already stored is not appended again. With ``applied``,
+    the rows keep the ``edit_id`` they come from."""
+    new = _with_new_ids(booking_rows(roster, deliveries, edits, as_of, staff_name, applied), deliveries)
+    return new.drop("edit_id") if applied is None else new
 
 
 # ---------------------------------------------------------------- visit codes
@@ -231,12 +255,15 @@ def correct_mvc_codes(deliveries: DataFrame, edits: DataFrame, cycle: int | None
 
 # ---------------------------------------------------------------- publishing
 
-def publish_deliveries(base: DataFrame, changes: DataFrame, table_root: str, insert: bool = False) -> str:
-    """Merge the changes into a new deliveries snapshot, partitioned by cycle, with
-    the changed rows' modified_at stamped."""
-    stamped = changes.withColumn("modified_at", F.current_timestamp())
-    merged = merge_changes(base, stamped, "id", insert=insert)
-    return publish(merged, table_root, partition_by=["cycle"], rebalance=not clustered_by(base, ["cycle"]))
+def publish_deliveries(base: DataFrame, changes: DataFrame, table_root: str, source: str | None = None,
+                       added: DataFrame | None = None) -> None:
+    """Publish a deliveries snapshot with the changes merged in, their rows' modified_at stamped,
+    and the rows of ``added`` appended. Only the cycles of changed rows are written anew."""
+    cycles = [r["cycle"] for r in base.join(changes.select("id"), "id", "left_semi").select("cycle").distinct().collect()]
+    rows = merge_changes(base.where(has_value_in("cycle", cycles)), changes.withColumn("modified_at", F.current_timestamp()), "id")
+    if added is not None:
+        rows = rows.unionByName(added, allowMissingColumns=True)
+    publish_partitions(rows, table_root, "cycle", cycles, source)
 
 
 def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -260,27 +287,16 @@ def _inputs(spark: SparkSession, root: str, table_root: str | None):
 
 
 def _run_stage(spark: SparkSession, name: str, changes: DataFrame, deliveries: DataFrame,
-               table_root: str) -> DataFrame:
-    """Materialise the changes, publish the merged snapshot, return the changes.
-
-    Changes flagged ``inserted`` (ids the store lacks) are appended as new rows; the
-    others update stored rows through a left join whose small side is broadcast, so
-    the stored table is never shuffled (a full outer join could not broadcast)."""
+               table_root: str, root: str) -> DataFrame:
+    """Materialise the changes, publish the merged snapshot, return the changes."""
     done = _materialize(spark, changes, f"{name}-changes")
-    if "inserted" not in done.columns:
-        publish_deliveries(deliveries, done, table_root)
-        return done
-    stamped = done.withColumn("modified_at", F.current_timestamp())
-    updated = merge_changes(deliveries, stamped.where(~F.col("inserted")).drop("inserted"), "id")
-    added = stamped.where(F.col("inserted")).drop("inserted")
-    publish(updated.unionByName(added, allowMissingColumns=True), table_root, partition_by=["cycle"],
-            rebalance=not clustered_by(deliveries, ["cycle"]))
+    publish_deliveries(deliveries, done, table_root, table_path(root, "deliveries"))
     return done
 
 
 def run_consult_patients(spark: SparkSession, root: str, as_of=AS_OF, table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
-    return _run_stage(spark, "consultation", consult_patients(d, e, as_of), d, table_root)
+    return _run_stage(spark, "consultation", consult_patients(d, e, as_of), d, table_root, root)
 
 
 def run_receive_packages(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,
@@ -288,7 +304,7 @@ def run_receive_packages(spark: SparkSession, root: str, cycle: int = 1, site: s
                          table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
     ch = receive_packages(d, e, cycle, site, department, staff_name, as_of)
-    return _run_stage(spark, "receipt", ch, d, table_root)
+    return _run_stage(spark, "receipt", ch, d, table_root, root)
 
 
 def run_collect_packages(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,
@@ -296,34 +312,37 @@ def run_collect_packages(spark: SparkSession, root: str, cycle: int = 1, site: s
                          table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
     ch = collect_packages(d, e, cycle, site, department, staff_name, as_of)
-    return _run_stage(spark, "collection", ch, d, table_root)
+    return _run_stage(spark, "collection", ch, d, table_root, root)
 
 
 def run_transfer_out_packages(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,
                               staff_name: str = STAFF, as_of=AS_OF, table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
     ch = transfer_out_packages(d, e, cycle, site, staff_name, as_of)
-    return _run_stage(spark, "transfer-out", ch, d, table_root)
+    return _run_stage(spark, "transfer-out", ch, d, table_root, root)
 
 
 def run_transfer_in_packages(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,
                              staff_name: str = STAFF, as_of=AS_OF, table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
     ch = transfer_in_packages(d, e, cycle, site, staff_name, as_of)
-    return _run_stage(spark, "transfer-in", ch, d, table_root)
+    return _run_stage(spark, "transfer-in", ch, d, table_root, root)
 
 
 def run_dispatch_upload(spark: SparkSession, root: str, department: str = "Warehouse", as_of=AS_OF,
                         table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
-    return _run_stage(spark, "dispatch", dispatch_upload(d, e, department, as_of), d, table_root)
+    lines = _materialize(spark, _dispatch_lines(d, e, department, as_of), "dispatch-changes")
+    known, new = (lines.where(F.col("inserted") == new).drop("inserted") for new in (False, True))
+    publish_deliveries(d, known.drop("entered_at"), table_root, table_path(root, "deliveries"), uploaded_deliveries(new))
+    return lines.drop("entered_at")
 
 
 def run_correct_mvc_codes(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,
                           department: str = "Admin", as_of=AS_OF, table_root: str | None = None) -> DataFrame:
     table_root, d, e = _inputs(spark, root, table_root)
     ch = correct_mvc_codes(d, e, cycle, site, department, as_of)
-    return _run_stage(spark, "mvc-correction", ch, d, table_root)
+    return _run_stage(spark, "mvc-correction", ch, d, table_root, root)
 
 
 def run_audit_mvc_codes(spark: SparkSession, root: str, cycle: int = 1, site: str = SITE,
@@ -333,8 +352,9 @@ def run_audit_mvc_codes(spark: SparkSession, root: str, cycle: int = 1, site: st
 
 def run_book_patients(spark: SparkSession, root: str, as_of=AS_OF, staff_name: str = STAFF,
                       table_root: str | None = None) -> DataFrame:
-    """Append accepted bookings to a new deliveries snapshot; a rerun over that
-    snapshot appends nothing, since every (uhid, cycle) is then stored."""
+    """Append accepted bookings to a new deliveries snapshot. A log keeps every edit that was
+    appended or found stored already, so no later run takes it again, though a booking's next
+    cycle would by then be another."""
     table_root, d, e = _inputs(spark, root, table_root)
     log_root = f"{table_root}_booking_log"
     # Each log entry names the deliveries version it was appended in; entries of a
@@ -344,13 +364,13 @@ def run_book_patients(spark: SparkSession, root: str, as_of=AS_OF, staff_name: s
     logged = read_latest(spark, log_root) if latest_path(spark, log_root) else \
         spark.createDataFrame([], "edit_id bigint, deliveries_version int")
     applied = logged.where(F.col("deliveries_version").isin(sorted(complete) or [-1]))
-    booked = _materialize(spark, book_patients(load(spark, root, "roster"), d, e, as_of, staff_name, applied),
-                          "booking-changes")
+    rows = _materialize(spark, booking_rows(load(spark, root, "roster"), d, e, as_of, staff_name, applied), "booking-edits")
+    booked = _materialize(spark, _with_new_ids(rows, d).drop("edit_id"), "booking-changes")
     version = next_version(spark, table_root)
-    publish(applied.unionByName(booked.select("edit_id", F.lit(version).alias("deliveries_version"))), log_root)
-    appended = booked.drop("edit_id").withColumn("modified_at", F.current_timestamp())
-    publish(d.unionByName(appended, allowMissingColumns=True), table_root, partition_by=["cycle"])
-    return booked.drop("edit_id")
+    publish(applied.unionByName(rows.select("edit_id", F.lit(version).alias("deliveries_version"))), log_root)
+    appended = booked.withColumn("modified_at", F.current_timestamp())
+    publish_partitions(d.limit(0).unionByName(appended, allowMissingColumns=True), table_root, "cycle", [], table_path(root, "deliveries"))
+    return booked
 
 
 def run_latest_cycle_per_patient(spark: SparkSession, root: str) -> DataFrame:

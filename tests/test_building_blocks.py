@@ -97,12 +97,36 @@ def test_csv_folder_aligns_by_header_and_reads_gzip(spark, scratch_dir):
         pass
 
 
-def test_clustered_inputs_are_detected(spark, scratch_dir):
-    from careflow.sources.snapshots import clustered_by, publish, read_latest
-    df = spark.createDataFrame([(1, 1), (2, 2)], "id bigint, cycle int")
-    flat = os.path.join(scratch_dir, "flat")
-    df.write.parquet(flat)
-    assert not clustered_by(spark.read.parquet(flat), ["cycle"])
-    root = os.path.join(scratch_dir, "t")
-    publish(df, root, partition_by=["cycle"])
-    assert clustered_by(read_latest(spark, root), ["cycle"])
+def test_only_changed_partitions_are_written(spark, scratch_dir):
+    from careflow.sources.snapshots import publish, publish_partitions, read_latest
+    rows = [(i, i % 3 if i % 10 else None, "old") for i in range(1, 60)]
+    df = spark.createDataFrame(rows, "id bigint, cycle int, note string")
+    source, root = os.path.join(scratch_dir, "flat"), os.path.join(scratch_dir, "t")
+    df.write.parquet(source)
+
+    def stored():
+        return sorted(map(tuple, read_latest(spark, root).collect()), key=str)
+
+    def change(where, note, replaced, source=None):
+        new = spark.createDataFrame([(i, c, note) for i, c, _ in rows if where(c)] + [(100, 7, note)], df.schema)
+        publish_partitions(new, root, "cycle", replaced, source)
+
+    change(lambda c: c == 1, "one", [1], source)
+    want = [(i, c, "one" if c == 1 else n) for i, c, n in rows] + [(100, 7, "one")]
+    assert stored() == sorted(want, key=str)
+    written = set(read_latest(spark, root).where("cycle = 1").inputFiles())
+    first = read_latest(spark, root)
+
+    change(lambda c: c is None, "none", [None])
+    want = [(i, c, "none" if c is None else n) for i, c, n in want] + [(100, 7, "none")]
+    assert stored() == sorted(want, key=str)
+    # The files of cycle 1 are still the same ones, and the version before can still be read.
+    assert {f for f in written if "cycle=1/" in f} == {f for f in read_latest(spark, root).inputFiles() if "cycle=1/" in f} != set()
+    assert first.where("note = 'none'").count() == 0 and first.count() == 60
+
+    # A table that was published whole goes on as a list of its parts.
+    whole = os.path.join(scratch_dir, "whole")
+    publish(df, whole, partition_by=["cycle"])
+    publish_partitions(spark.createDataFrame([(1, 2, "new")], df.schema), whole, "cycle", [2])
+    assert read_latest(spark, whole).where("cycle = 2").collect() == [(1, 2, "new")]
+    assert read_latest(spark, whole).count() == 1 + sum(c != 2 for _, c, _ in rows)

@@ -39,3 +39,24 @@ def test_edits_apply_in_entry_order(spark):
     out = RP.replay(spark, d.select(*[f.split()[0] for f in RP.DELIVERIES_SCHEMA.split(", ")]), e, r,
                     tempfile.mkdtemp()).collect()[0]
     assert (out.dispatched_status, out.received_status, out.transaction_type) == ("Dispatched", "Received", "Receipt")
+
+
+def test_a_fault_in_one_stage_leaves_the_batch_s_other_stages(spark, sf0001, scratch_dir):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    d, r = load(spark, sf0001, "deliveries"), load(spark, sf0001, "roster")
+    ids = [row.id for row in d.orderBy("id").limit(2).collect()]
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up edits for the test: one submission with a correction that lacks its code, a good
+    # correction that goes with it, and dispatches of a stored and of an unknown delivery.
+    rows = [(1, 5, "mvc_correction", ids[0], None, True, at), (2, 5, "mvc_correction", ids[1], "NEW", True, at),
+            (3, 5, "dispatch", ids[0], None, None, at), (4, 5, "dispatch", 10**12, None, None, at)]
+    e = spark.createDataFrame(rows, "edit_id bigint, batch_id bigint, stage string, delivery_id bigint, mvc string, "
+                                    "corrected boolean, entered_at timestamp")
+    e = load(spark, sf0001, "stage_edits").limit(0).unionByName(e, allowMissingColumns=True)
+    out = RP.replay(spark, d, e, r, scratch_dir + "/state")
+    changed = {row.id: row for row in out.where(F.col("modified_at") == F.lit(at)).collect()}
+    assert set(changed) == {ids[0], 10**12}
+    assert {row.dispatched_by for row in changed.values()} == {"Warehouse"}
+    new = changed[10**12]
+    assert (new.uhid, new.title, new.cycle, new.transaction_type) == ("", "", 0, "Dispatch")

@@ -42,14 +42,15 @@ def _sequential(deliveries, edits):
                 "collection": lambda e: e["status"] in COLLECTED, "mvc_correction": lambda e: bool(e["corrected"])}
     required = {"booking": ["doctor_name"], "consultation": ["location"], "collection": ["mvc", "comments"],
                 "mvc_correction": ["mvc"]}
-    bad = {e["batch_id"] for e in edits if e["stage"] in required and accepted[e["stage"]](e)
+    bad = {(e["batch_id"], e["stage"]) for e in edits if e["stage"] in required and accepted[e["stage"]](e)
            and any(_missing(e[f]) for f in required[e["stage"]])}
     rows = {d["id"]: dict(d) for d in deliveries}
     for e in sorted(edits, key=lambda e: (e["entered_at"], e["edit_id"])):
-        if e["stage"] == "dispatch" and e["delivery_id"] is not None and e["batch_id"] not in bad:
-            rows.setdefault(e["delivery_id"], dict.fromkeys(deliveries[0]) | {"id": e["delivery_id"]})
+        if e["stage"] == "dispatch" and e["delivery_id"] is not None:
+            rows.setdefault(e["delivery_id"], dict.fromkeys(deliveries[0]) | {
+                "id": e["delivery_id"], "uhid": "", "title": "", "cycle": 0})
         d = rows.get(e["delivery_id"])
-        if d is None or e["stage"] == "booking" or e["batch_id"] in bad:
+        if d is None or e["stage"] == "booking" or (e["batch_id"], e["stage"]) in bad:
             continue
         day = _parse(e["entered_date"]) or _utc_day(e["entered_at"])
         s, st = e["stage"], e["status"]

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from careflow.plans import workflow as W
-from careflow.sources.snapshots import read_latest
+from careflow.sources.snapshots import publish_partitions, read_latest
 from careflow.sources.tables import load
 from tests.oracle import assert_same
 
@@ -50,14 +50,57 @@ def test_dispatch_replay_adds_no_rows(spark, sf001, scratch_dir):
     n1 = read_latest(spark, root).count()
     inserted = first.where("inserted").count()
     assert n1 == load(spark, sf001, "deliveries").count() + inserted
-    edits = load(spark, sf001, "stage_edits")
-    snap = read_latest(spark, root)
-    replay = W.dispatch_upload(snap, edits)
-    assert replay.where("inserted").count() == 0
-    W.publish_deliveries(snap, replay.drop("inserted"), root, insert=True)
+    assert W.run_dispatch_upload(spark, sf001, table_root=root).where("inserted").count() == 0
     assert read_latest(spark, root).count() == n1
 
 
+def test_dispatch_of_unknown_ids_keeps_what_deliveries_promise(spark, sf001, scratch_dir):
+    root = scratch_dir + "/deliveries"
+    base = scratch_dir + "/tables"
+    known = load(spark, sf001, "deliveries")
+    edits = load(spark, sf001, "stage_edits")
+    gone = [r.delivery_id for r in edits.where("stage = 'dispatch' AND delivery_id IS NOT NULL").select("delivery_id").distinct().orderBy("delivery_id").limit(9).collect()]
+    known.where(~F.col("id").isin(gone)).write.parquet(base + "/deliveries.parquet")
+    edits.write.parquet(base + "/stage_edits.parquet")
+    assert W.run_dispatch_upload(spark, base, table_root=root).where("inserted").count() >= len(gone)
+    entered = {r.delivery_id: r.at for r in edits.where("stage = 'dispatch'").groupBy("delivery_id").agg(F.max("entered_at").alias("at")).collect()}
+    new = read_latest(spark, root).where(F.col("id").isin(gone)).collect()
+    assert new and all((r.uhid, r.title, r.cycle, r.modified_at) == ("", "", 0, entered[r.id]) for r in new)
+
+
+def test_receipts_of_one_cycle_write_that_cycle_only(spark, sf001, scratch_dir):
+    root = scratch_dir + "/deliveries"
+    W.run_consult_patients(spark, sf001, table_root=root)
+    before = set(read_latest(spark, root).inputFiles())
+    changes = W.run_receive_packages(spark, sf001, cycle=1, table_root=root)
+    after = read_latest(spark, root)
+    written = set(after.inputFiles()) - before
+    assert written and all("/cycle=1/" in f for f in written)
+    assert after.count() == after.select("id").distinct().count() == load(spark, sf001, "deliveries").count()
+    received = after.where("received_by = 'Duty Officer'").select("id")
+    assert sorted(map(tuple, received.collect())) == sorted((r.id,) for r in changes.collect()) != []
+
+
+def test_skipped_bookings_are_done(spark, scratch_dir):
+    ts = dt.datetime(2025, 1, 1)
+    # Made-up rows for the test: the patient number was taken over by someone of another name.
+    tables = {
+        "roster": ([(1, "U1", "Ama Odu", "1")], "roster_id bigint, uhid string, patient_name string, mobile string"),
+        "deliveries": ([(1, "U1", "Old Name", 2, ts)], "id bigint, uhid string, patient_name string, cycle int, modified_at timestamp"),
+        "stage_edits": ([(7, 1, "booking", "U1", "Booked", "Dr A", ts)],
+                        "edit_id bigint, batch_id bigint, stage string, uhid string, status string, doctor_name string, entered_at timestamp")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    root = scratch_dir + "/store"
+    assert W.run_book_patients(spark, scratch_dir, table_root=root).count() == 0
+    # The name gets a package; the booking would now be of cycle 4, but it is done.
+    new = read_latest(spark, root).limit(0).unionByName(
+        spark.createDataFrame([(2, "U9", "Ama Odu", 3, ts)], tables["deliveries"][1]), allowMissingColumns=True)
+    publish_partitions(new, root, "cycle", [])
+    assert W.run_book_patients(spark, scratch_dir, table_root=root).count() == 0
+    assert read_latest(spark, root).count() == 2
+
+
 def test_booking_rerun_appends_nothing(spark, sf001, scratch_dir):
     root = scratch_dir + "/deliveries"
     booked = W.run_book_patients(spark, sf001, table_root=root)
