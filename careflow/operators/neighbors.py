@@ -6,29 +6,30 @@ training data, from one aggregation). For any x and q, |u.x - u.q| <= |x - q|, s
 training point can only be among q's k nearest if its projection lies within r_q of
 q's, where r_q is any upper bound on q's k-th neighbour distance. The search is:
 
-1. bucket the projections; from the bucket histogram find, per bucket, the
-   smallest ring of buckets holding k training rows; join each test point with its
-   ring to get an upper bound r_q on its k-th neighbour distance;
+1. cut the projections into ranges of about equally many training rows, with edges from a quantile
+   sketch, and take some training rows of each range as guides; a test point's distance to the
+   k-th nearest guide of its range is an upper bound r_q;
 2. join each test point with every bucket its band [u.q - r_q, u.q + r_q] touches,
    keep candidates inside the band, compute exact distances, and keep the k nearest
    per test point (ties by smaller training id).
 
-Both joins are equi-joins on a bucket number, so they shuffle by bucket; no step
-enumerates all (test, train) pairs."""
+Buckets are parts of a range, so their number grows with the training rows while the list of edges
+does not, and a few extreme rows take up a range of their own at most. The join is an equi-join on
+the bucket number; no step enumerates all (test, train) pairs."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
 from careflow.operators.linear import sufficient_statistics
 
-
-# Cap on projection buckets: the bucket histogram and ring table stay this small
-# whatever the number of training rows.
-MAX_BUCKETS = 100_000
+#: Ranges of projections at most, and guides of each: the table of guides is never larger.
+RANGES = 500
+GUIDES = 32
 
 
 def _principal_axis(train: DataFrame, features: list[str]) -> np.ndarray:
@@ -53,6 +54,33 @@ def _sq_distance(features: list[str]):
     return expr
 
 
+def quantile_edges(df: DataFrame, column: str, ranges: int) -> list[float]:
+    """Rising values that part ``column`` into at most ``ranges`` ranges of about equally many rows,
+    the least and the greatest value included."""
+    shares = [i / ranges for i in range(1, ranges)]
+    inner = F.percentile_approx(column, shares, 20 * ranges) if shares else F.array()
+    least, inner, most = df.agg(F.min(column), inner, F.max(column)).first()
+    return sorted({least, *inner, most})
+
+
+def _with_range(df: DataFrame, column: str, edges: list[float], name: str = "range") -> DataFrame:
+    """Add the number of the range that holds ``column``; values outside count to the ends."""
+    if len(edges) < 3:
+        return df.withColumn(name, F.lit(0))
+    found = Bucketizer(splits=[-math.inf, *edges[1:-1], math.inf], inputCol=column, outputCol=name).transform(df)
+    return found.withColumn(name, F.col(name).cast("int"))
+
+
+def _with_bucket(df: DataFrame, column: str, edges: list[float], parts: int, name: str) -> DataFrame:
+    """Add the number of the bucket that holds ``column``, ``parts`` to a range; it never falls as
+    the value rises."""
+    bounds, at = F.array(*[F.lit(e) for e in edges]), F.col("_range")
+    low, high = F.get(bounds, at), F.get(bounds, at + 1)
+    part = F.coalesce(F.floor((F.col(column) - low) / F.nullif(high - low, F.lit(0.0)) * parts), F.lit(0))
+    bucket = at.cast("bigint") * parts + F.greatest(F.least(part, F.lit(parts - 1)), F.lit(0))
+    return _with_range(df, column, edges, "_range").withColumn(name, bucket.cast("bigint")).drop("_range")
+
+
 def nearest(train: DataFrame, test: DataFrame, features: list[str], k: int, key: str = "id",
             payload: list[str] | None = None, target_per_bucket: int | None = None) -> DataFrame:
     """For each test row: its k nearest training rows as (test key, rank 1..k, train
@@ -63,51 +91,31 @@ def nearest(train: DataFrame, test: DataFrame, features: list[str], k: int, key:
                       *[F.col(c).alias(c) for c in payload]).withColumn("t_p", _projection(u, [f"t_{c}" for c in features]))
     te = test.select(F.col(key).alias("q_key"), *[F.col(c).alias(f"q_{c}") for c in features]) \
         .withColumn("q_p", _projection(u, [f"q_{c}" for c in features]))
-    stats = tr.agg(F.count("*").alias("n"), F.min("t_p").alias("lo"), F.max("t_p").alias("hi")).collect()[0]
-    n = stats["n"]
+    n = tr.count()
     if n == 0:
         raise ValueError("no training rows")
-    per_bucket = target_per_bucket or 4 * k
-    buckets = int(min(max(1, n // per_bucket), MAX_BUCKETS))
-    width = max((stats["hi"] - stats["lo"]) / buckets, 1e-9)
-
-    tr_b = tr.withColumn("b", F.floor(F.col("t_p") / width).cast("bigint"))
-    q_b = te.withColumn("qb", F.floor(F.col("q_p") / width).cast("bigint"))
-    min_b = math.floor(stats["lo"] / width)
-    max_b = math.floor(stats["hi"] / width)
-
-    # Phase 1: the smallest ring of buckets around each bucket that holds k training
-    # rows, from the bucket histogram (at most MAX_BUCKETS rows); then an upper bound
-    # on each test point's k-th distance from the rows in its ring.
-    hist = dict((r["b"], r["count"]) for r in tr_b.groupBy("b").count().collect())
-    counts = np.array([hist.get(b, 0) for b in range(min_b, max_b + 1)])
-    prefix = np.concatenate([[0], np.cumsum(counts)])
-    rings = []
-    for i in range(len(counts)):
-        lo_r, hi_r = 0, len(counts)
-        while lo_r < hi_r:
-            mid = (lo_r + hi_r) // 2
-            if prefix[min(len(counts), i + mid + 1)] - prefix[max(0, i - mid)] >= min(k, n):
-                hi_r = mid
-            else:
-                lo_r = mid + 1
-        rings.append((min_b + i, int(lo_r)))
-    ring_df = F.broadcast(train.sparkSession.createDataFrame(rings, "rb bigint, ring int"))
-    anchored = q_b.withColumn("rb", F.least(F.greatest(F.col("qb"), F.lit(min_b)), F.lit(max_b)))
-    probe = (anchored.join(ring_df, "rb")
-             .withColumn("b", F.explode(F.sequence(F.col("rb") - F.col("ring"), F.col("rb") + F.col("ring")))))
-    cand = probe.join(tr_b, "b").withColumn("_d2", _sq_distance(features))
-    ranked = cand.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("q_key").orderBy(F.col("_d2"), F.col("t_key"))))
-    bounds = ranked.where(F.col("_rank") == min(k, n)).select("q_key", F.sqrt(F.col("_d2")).alias("r"))
-
-    # Phase 2: exact search inside each test point's band.
-    lo_b = F.floor((F.col("q_p") - F.col("r")) / width).cast("bigint")
-    hi_b = F.floor((F.col("q_p") + F.col("r")) / width).cast("bigint")
-    banded = (q_b.join(bounds, "q_key")
-              .withColumn("b", F.explode(F.sequence(F.greatest(lo_b, F.lit(min_b)), F.least(hi_b, F.lit(max_b))))))
-    cand = (banded.join(tr_b, "b").where(F.abs(F.col("t_p") - F.col("q_p")) <= F.col("r") + 1e-9)
-            .withColumn("_d2", _sq_distance(features)))
+    buckets = max(1, n // (target_per_bucket or 4 * k))
+    edges = quantile_edges(tr, "t_p", min(buckets, RANGES))
+    parts = math.ceil(buckets / max(len(edges) - 1, 1))
+    tr_b = _with_bucket(tr, "t_p", edges, parts, "b")
+
+    # Phase 1: guides of each range, and k of the whole table for ranges with fewer than k rows.
+    pick = F.xxhash64("t_key")
+    local = (_with_range(tr, "t_p", edges)
+             .withColumn("_n", F.row_number().over(Window.partitionBy("range").orderBy(pick, "t_key")))
+             .where(F.col("_n") <= max(GUIDES, k)).drop("_n"))
+    guides = local.unionByName(tr.orderBy(pick, "t_key").limit(k).withColumn("range", F.lit(-1)))
+    guided = (_with_range(te, "q_p", edges).withColumn("range", F.explode(F.array("range", F.lit(-1)))).join(guides.drop(*payload), "range")
+              .select("q_key", "t_key", _sq_distance(features).alias("_d2")).distinct())
+    bounds = (guided.withColumn("_rank", F.row_number().over(Window.partitionBy("q_key").orderBy("_d2", "t_key")))
+              .where(F.col("_rank") == min(k, n)).select("q_key", F.sqrt("_d2").alias("r")))
+
+    # Phase 2: exact search inside each test point's band, a little wider for rounding.
+    r = F.col("r") * (1 + 1e-9) + 1e-9
+    banded = te.join(bounds, "q_key").withColumn("_low", F.col("q_p") - r).withColumn("_high", F.col("q_p") + r)
+    banded = _with_bucket(_with_bucket(banded, "_low", edges, parts, "_from"), "_high", edges, parts, "_to")
+    banded = banded.withColumn("b", F.explode(F.sequence("_from", "_to"))).drop("_low", "_high", "_from", "_to")
+    cand = banded.join(tr_b, "b").where(F.abs(F.col("t_p") - F.col("q_p")) <= r).withColumn("_d2", _sq_distance(features))
     w = Window.partitionBy("q_key").orderBy(F.col("_d2"), F.col("t_key"))
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(F.col("q_key").alias(key), "rank", F.col("t_key").alias(f"neighbor_{key}"),

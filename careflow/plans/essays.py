@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from careflow.functions.text import STOP_WORDS, bigrams, strip_punctuation, terms, tokens, without
-from careflow.operators.ordering import with_row_number
+from careflow.operators.ordering import value_at
 from careflow.sources.tables import load
 
 
@@ -190,12 +190,10 @@ def run_nth_bigram(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
 
 def token_at(essays: DataFrame, p: int = 5, i: int = 3) -> DataFrame:
     """Token count and the i-th token of the essay at position p (both 0-based) among
-    essays with text in id order. Positions come from a distributed numbering of the
-    ids alone (not a single-partition window); the one chosen essay is fetched after."""
+    essays with text in id order. Its id is found from counts of ids, without sorting them;
+    the one chosen essay is fetched after."""
     with_text = essays.where(F.col("essay").isNotNull())
-    numbered = with_row_number(with_text.select("id"), ["id"], "_pos", start=0)
-    chosen = numbered.where(F.col("_pos") == p).select("id")
-    picked = with_text.join(chosen, "id", "left_semi").select("id", tokens("essay").alias("t"))
+    picked = with_text.where(F.col("id") == F.lit(value_at(with_text, "id", p))).select("id", tokens("essay").alias("t"))
     tok = F.get(F.col("t"), i)
     return picked.select("id", F.size("t").cast("int").alias("n_tokens"), tok.alias("token"),
                          F.substring(tok, 1, 1).alias("first_char"))

@@ -1,7 +1,9 @@
+import random
+
 from pyspark.sql import functions as F
 
 from careflow.operators.ml import split_random
-from careflow.operators.ordering import with_row_number
+from careflow.operators.ordering import first_rows, value_at, with_row_number
 
 
 def test_positions_follow_the_order_for_many_rows_per_partition(spark):
@@ -15,3 +17,22 @@ def test_random_split_has_the_exact_size_and_the_same_members_each_time(spark):
     rows = spark.range(0, 100_000, 1, 8)
     tests = [{r.id for r in split_random(rows, "id", 0.2).filter("is_test").select("id").collect()} for _ in range(2)]
     assert len(tests[0]) == 20_000 and tests[0] == tests[1]
+
+
+def test_cut_offs_match_a_sort(spark):
+    rng = random.Random(1)
+    keys = [(rng.choice([-2**63, 2**63 - 2, -1, 0, 5, None, rng.randrange(-9, 9), rng.randrange(-2**62, 2**62)]), i) for i in range(900)]
+    df = spark.createDataFrame(keys, "k long, id long")
+    order = sorted(keys, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    for count in (0, 1, 2, 130, 450, 899, 900, 901):
+        got = df.where(first_rows(df, ["k", "id"], count)).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(order[:count], key=str), count
+    small = df.where("id < 40")
+    assert [value_at(small, "id", i) for i in (0, 17, 39, 40)] == [0, 17, 39, None]
+
+
+def test_cut_off_of_many_rows_writes_and_moves_none(spark):
+    df = spark.range(0, 300_000, 1, 8).withColumn("h", F.xxhash64("id"))
+    kept = df.where(first_rows(df, ["h", "id"], 123_457))
+    assert kept.count() == 123_457
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()

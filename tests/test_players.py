@@ -35,6 +35,28 @@ def test_nearest_is_exact(spark):
         assert [t for _, t in d] == [t for _, t in sorted(mine[q])]
 
 
+def test_one_extreme_row_leaves_the_others_in_many_buckets(spark):
+    from careflow.operators import neighbors as N
+    rng = np.random.default_rng(8)
+    x = [*map(float, rng.normal(size=3000)), 1e12]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x)], "id long, v double")
+    edges = N.quantile_edges(df, "v", 50)
+    sizes = [r["count"] for r in N._with_bucket(df, "v", edges, 4, "b").groupBy("b").count().collect()]
+    assert len(sizes) > 150 and max(sizes) < 100
+    got = {}
+    for r in N.nearest(df, df.where("id >= 2950"), ["v"], 3, "id").collect():
+        got.setdefault(r.id, {})[r.rank] = r.neighbor_id
+    for q in range(2950, 3001):
+        assert [got[q][i] for i in (1, 2, 3)] == sorted(range(3001), key=lambda t: (abs(x[t] - x[q]), t))[:3]
+
+
+def test_equal_rows_have_neighbours(spark):
+    from careflow.operators.neighbors import nearest
+    df = spark.createDataFrame([(i, 1) for i in range(200)], "id long, v int")
+    got = nearest(df, df.where("id = 7"), ["v"], 4, "id").orderBy("rank").collect()
+    assert [r.neighbor_id for r in got] == [0, 1, 2, 3]
+
+
 def test_knn_predictions_and_f1(spark, sf001):
     pred = PL.run_player_knn_classify(spark, sf001).collect()
     rows = PL.knn_rows(load(spark, sf001, "players")).count()

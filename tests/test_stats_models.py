@@ -4,6 +4,7 @@ import numpy as np
 
 from careflow.plans import claims as C
 from careflow.plans import rates as RT
+from careflow.sources.tables import load
 from tests.oracle import assert_same, duck
 
 
@@ -93,3 +94,9 @@ def test_logit_inference_shape(spark, sf001):
     assert set(rows) == set(C.FEATURES) | {"intercept"}
     for r in rows.values():
         assert r.std_error > 0 and abs(r.z - r.coefficient / r.std_error) < 1e-6 and 0 <= r.p_value <= 1
+
+
+def test_a_forest_does_not_depend_on_partitions(spark, sf0001):
+    from careflow.plans import claims as C
+    claims = load(spark, sf0001, "claims")
+    assert C.forest(claims.repartition(8), trees=20).collect() == C.forest(claims.coalesce(1), trees=20).collect()
