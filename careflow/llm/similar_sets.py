@@ -113,7 +113,7 @@ def _with_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Another text under the same document id is not the set that was asked for.
         sets = [(i, s) for i, s in zip(batch["set_id"], map(shingles, batch["text"])) if len(s) and _set_id(s) == i]
         yield pd.DataFrame({"set_id": pd.Series([i for i, _ in sets], dtype="int64"),
-                            "grams": pd.Series([s.astype("<u4").tobytes() for _, s in sets], dtype="object")})
+                            "grams": pd.Series([s.astype("<u8").tobytes() for _, s in sets], dtype="object")})
 
 
 def _signer(buckets: int):
@@ -177,7 +177,7 @@ def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep = []
         for x, y in zip(batch["grams_a"], batch["grams_b"]):
-            x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
+            x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
             shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
             keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
         yield batch.loc[np.array(keep, bool), ["a", "b"]]
@@ -218,7 +218,11 @@ def _across(shared: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
     Only sets with as many of them as any similar set shares are looked at. Of such a set's
     shingles a similar one has three quarters; so without all but one of that number of its most
     common shingles it still has one in common with each. Of the families that meet at a shingle
-    the members of the largest are never paired with each other."""
+    the members of the largest are never paired with each other.
+
+    Shingles count from the rarest on. A pair meets only where the first one that both have could
+    be: what either has from there on must suffice for the overlap that sets of their sizes need.
+    Variants of one text that are too far apart have too many shingles of their own for that."""
     sets = first.withColumnRenamed("set_id", "node")
     open_ = (_between_families(shared).groupBy("node", "root").count().join(sets, "node").filter("count >= needed")
              .select("node", "root", "doc_id"))
@@ -227,11 +231,12 @@ def _across(shared: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
     each = Window.partitionBy("node")
     few = staged(_between_families(grams).join(sets.select("node", "size"), "node")
                  .withColumn("place", F.row_number().over(each.orderBy("members", "item"))).withColumn("has", F.count("*").over(each))
-                 .filter("place <= has - ceil(0.75 * size) + 1").select("item", "node", "root", "main", "size"), "rare-shingles")
-    other = few.select("item", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+                 .filter("place <= has - ceil(0.75 * size) + 1")
+                 .select("item", "node", "root", "main", "size", (F.col("has") - F.col("place") + 1).alias("left")), "rare-shingles")
+    other = few.select("item", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "left")])
     return (few.filter("root <> main").join(other, "item")
-            .filter("root <> root_b AND 100 * least(size, size_b) >= 75 * greatest(size, size_b)")
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+            .filter("root <> root_b AND 7 * least(left, left_b, size, size_b) >= 3 * (size + size_b)")
+            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
