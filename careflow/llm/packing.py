@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -28,16 +27,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _TEXT_PER_STEP = 16_000_000
 _CACHED_WORDS = 1_000_000
-_MARKS_AFTER_WORD = re.compile(r"(?<=[A-Za-z0-9])[.,;:!?$%#&*]+\Z")
+_MARKS_AFTER_WORD = r"([a-z0-9])([.,;:!?$%#&*]+)([ \t-\r]|$)"
 
 
 class WordTokenizer:
     """Token ids of texts from the ids of their words, which are kept between texts.
 
-    The vocabulary never joins text across white space, nor a letter or digit with a mark that
-    follows it, so the pieces have the ids that they have in the whole text. It does join marks
-    with each other, as in ``).``: such runs stay whole. So do marks after letters beyond ASCII,
-    some of which end in a combining mark once normalised."""
+    The vocabulary knows no capitals. It never joins text across white space, nor a letter or
+    digit with a mark that follows it, so the pieces have the ids that they have in the whole
+    text. It does join marks with each other, as in ``).``: such runs stay whole. So do marks
+    after letters beyond ASCII, some of which end in a combining mark once normalised."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -47,20 +46,18 @@ class WordTokenizer:
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         known = self._known
-        cores = [_MARKS_AFTER_WORD.sub("", w) for w in words]
-        tails = [w[len(c):] for w, c in zip(words, cores)]
-        if new := [w for w in {*cores, *tails} if w not in known]:
+        if new := [w for w in words if w not in known]:
             if len(known) > _CACHED_WORDS:
                 known.clear()
-                known[""] = b""
-                new = list({*cores, *tails} - {""})
+                known[""], new = b"", words
             encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-        return [known[c] + known[t] for c, t in zip(cores, tails)]
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, one after another, and each text's bounds among them."""
-        split = pc.ascii_split_whitespace(texts)
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), _MARKS_AFTER_WORD, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(apart)
         words = split.flatten().dictionary_encode()
         ids = self._word_ids(words.dictionary.to_pylist())
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -68,7 +65,8 @@ class WordTokenizer:
         index = words.indices.to_numpy()
         n = size[index]
         end = np.cumsum(n)
-        at = np.arange(end[-1] if len(end) else 0) + np.repeat(first[index] - (end - n), n)
+        kind = np.int32 if len(end) and max(end[-1], first[-1]) < 1 << 31 else np.int64
+        at = np.arange(end[-1] if len(end) else 0, dtype=kind) + np.repeat((first[index] - (end - n)).astype(kind), n)
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
         return np.frombuffer(b"".join(ids), np.uint32)[at].astype("<u4", copy=False), np.concatenate([[0], end])[offsets]
 
