@@ -28,7 +28,7 @@ from careflow.sources.tables import load
 SHINGLE_WORDS = 5
 SPARE = 8
 FEW = 6
-LEADERS = 16
+LEADERS = 4
 DOCUMENTS_PER_BUCKET = 4000
 _BAND = 4 / 3
 
