@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -62,19 +63,27 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
+        # The open elements, and by tag their places among them: no search has to climb the tree.
+        self._open: list[Node] = []
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers, which the base class counts here, are not needed."""
         return j
 
+    def _innermost(self, tags: set[str] | frozenset[str]) -> int:
+        """Place of the innermost open element of ``tags``, or -1."""
+        return max((self._places[t][-1] for t in tags if self._places[t]), default=-1)
+
     def _close(self, tags: set[str] | frozenset[str], stop: frozenset[str] = frozenset()) -> None:
-        node = self.at
-        while node.parent is not None and node.tag not in tags:
-            if node.tag in stop:
-                return
-            node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        """Close the innermost element of ``tags`` and all in it, unless one of ``stop`` lies between."""
+        place = self._innermost(tags)
+        if place < 0 or place < self._innermost(stop):
+            return
+        self.at = self._open[place].parent
+        for node in self._open[place:]:
+            self._places[node.tag].pop()
+        del self._open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -88,6 +97,8 @@ class PageTree(HTMLParser):
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self._places[tag].append(len(self._open))
+            self._open.append(node)
 
     def _is_hidden(self, tag: str, attrs: dict[str, str | None]) -> bool:
         return (tag in NOT_TEXT or "hidden" in attrs or attrs.get("aria-hidden") == "true"
@@ -97,24 +108,17 @@ class PageTree(HTMLParser):
         """Whether tag, role or names say that the element is not part of the article."""
         if tag in NOT_ARTICLE:
             return True
-        if tag == "header" and not any(n.tag in ("article", "main") for n in self._open()):
+        if tag == "header" and self._innermost({"article", "main"}) < 0:
             return True
         if (attrs.get("role") or "").lower() in ARTICLE_ROLES:
             return True
         return any(ASIDE_NAMES.search(attrs.get(a) or "") for a in ("class", "id"))
 
-    def _open(self) -> Iterator[Node]:
-        node: Node | None = self.at
-        while node is not None:
-            yield node
-            node = node.parent
-
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(n.tag == tag for n in self._open()) and tag not in ("html", "body"):
-            self._close({tag})
+        self._close({tag})
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
@@ -159,9 +163,10 @@ def _drop_asides(root: Node) -> None:
     articles = [n for n in nodes if n.tag in ("article", "main") and n.plain and not n.aside]
     longest = max(articles, key=lambda n: (n.tag == "article", n.plain), default=None)
     holders = set(_around(longest)) if longest else set()
+    within = set(_in_order(longest)) if longest else set()
     for node in nodes:
         if node.aside and node.tag not in ("article", "main") and node not in holders:
-            beside = longest is not None and node.tag != "form" and longest not in _around(node)
+            beside = longest is not None and node.tag != "form" and node not in within
             node.dropped = beside or 2 * node.plain <= root.plain
 
 

@@ -18,7 +18,7 @@ NEIGHBOURS = 20
 SHARD_VECTORS = 4000
 BLOCK_QUERIES = 5000
 DEGREE, ROUNDS = 20, 8
-POOL, AT_ONCE = 72, 4
+POOL, AT_ONCE = 96, 4
 
 
 def _best(candidates: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

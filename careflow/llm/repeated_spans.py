@@ -2,11 +2,9 @@
 
 A string is repeated if its 200 bytes start anywhere else. All strings that can be equal are
 brought together by anchors: in every 200 bytes the smallest hash of 64 bytes marks the same
-place, wherever the string occurs. The surroundings of an anchor that occurs again are indexed
-by a bounded-order Burrows-Wheeler transform: their suffixes are ordered by their first 200
-bytes, the column of preceding bytes is run-compressed, and only run ends keep positions. A
-suffix inside a run matches because the one before it does, so matches are streamed from the
-run ends. Equal surroundings enter the index once, which keeps it small for copies."""
+place, wherever the string occurs. Of the surroundings of an anchor that occurs again, all
+strings of 200 bytes are sorted by their hash, and those that stand next to an equal one are
+repeated. Equal surroundings are sorted once, which keeps the work small for copies."""
 
 from __future__ import annotations
 
@@ -25,7 +23,9 @@ from careflow.sources.tables import load
 
 REPEATED_BYTES = 200
 ANCHOR_BYTES = 64
-CONTEXTS_PER_BUCKET = 20_000
+CONTEXTS_PER_BUCKET = 4_000
+#: Long texts are searched in blocks of so many strings, so that a place in a block fits the low bits of a hash.
+_BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -35,19 +35,19 @@ def _bytes(text: str | None) -> np.ndarray:
 
 def anchors(sums: np.ndarray, length: int = REPEATED_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors: of each ``length`` bytes, the smallest hash, leftmost."""
-    n = len(sums) - ANCHOR_BYTES
-    start = np.arange(max(n, 0))
-    if n < length - ANCHOR_BYTES + 1:
-        return start[:0], np.zeros(0, np.uint64)
-    grams = span_hashes(sums, start, start + ANCHOR_BYTES)
-    least, width, wanted = (grams & ~_PLACE) | (start.astype(np.uint64) & _PLACE), 1, length - ANCHOR_BYTES + 1
-    while width < wanted:
-        ahead = min(width, wanted - width)
-        least = np.minimum(least[:-ahead], least[ahead:])
-        width += ahead
-    window = np.arange(len(least), dtype=np.uint64)
-    place = np.unique((window + ((least - window) & _PLACE)).astype(np.int64))
-    return place, grams[place]
+    n, wanted = len(sums) - ANCHOR_BYTES, length - ANCHOR_BYTES + 1
+    places = [np.zeros(0, np.int64)]
+    for block in range(0, n - wanted + 1, _BLOCK):
+        start = np.arange(block, min(n, block + _BLOCK + wanted - 1))
+        grams = span_hashes(sums, start, start + ANCHOR_BYTES)
+        least, width = (grams & ~_PLACE) | (start - block).astype(np.uint64), 1
+        while width < wanted:
+            ahead = min(width, wanted - width)
+            least = np.minimum(least[:-ahead], least[ahead:])
+            width += ahead
+        places.append(block + np.unique(least & _PLACE).astype(np.int64))
+    place = np.unique(np.concatenate(places))
+    return place, span_hashes(sums, place, place + ANCHOR_BYTES)
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,7 +79,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_ranges(data: list[bytes], group: np.ndarray, lead: np.ndarray, copies: np.ndarray,
                     length: int = REPEATED_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index ``data`` and stream its matches: (index into ``data``, start, end) of each maximal
+    """Compare the strings of ``data``: (index into ``data``, start, end) of each maximal
     stretch whose strings of ``length`` bytes start elsewhere in the same ``group``, at the
     same distance from the anchor, or in a further copy."""
     text = np.frombuffer(b"".join(data), np.uint8)
@@ -91,16 +91,10 @@ def repeated_ranges(data: list[bytes], group: np.ndarray, lead: np.ndarray, copi
     at = first[owner] + inside
     key = span_hashes(prefix_sums(text), at, at + length)
     key = mixed(key + mixed(group.view(np.uint64)[owner] + (inside - lead[owner] + (1 << 20)).astype(np.uint64)))
-    before = np.where(inside > 0, text[at - 1], 256)
-
-    order = np.lexsort((before, key))
-    key, column = key[order], before[order]
-    new_key = np.concatenate([[True], key[1:] != key[:-1]])
-    head = np.flatnonzero(new_key | np.concatenate([[True], column[1:] != column[:-1]]))
-    # Runs of the column: those of one context, their members and the contexts' totals.
-    context = np.cumsum(new_key)[head] - 1
-    members = np.add.reduceat(copies[owner[order]], head)
-    found = np.bincount(context, members)[context] > 1
+
+    order = np.argsort(key)
+    head = np.flatnonzero(np.concatenate([[True], key[order[1:]] != key[order[:-1]]]))[:len(order)]
+    found = np.add.reduceat(copies[owner[order]], head) > 1 if len(head) else np.zeros(0, bool)
     repeated = np.zeros(len(owner) + 1, bool)
     repeated[order] = np.repeat(found, np.diff(np.append(head, len(order))))
 

@@ -93,3 +93,34 @@ def test_quality_rules_tell_noise_from_prose(spark):
     assert all(0 <= r.quality_score <= 1 for r in scored)
     assert all((r.quality_score >= 0.5) == (r.quality == 1) for r in scored if r.quality is not None)
     assert fit_rules(df.limit(0), df.select("doc_id", "quality")).rules == ()
+
+
+def test_malformed_pages_take_linear_time():
+    import time
+    from careflow.llm.main_text import main_text
+    story = "<article><p>" + "The mill turned all night. " * 20 + "</p></article>"
+    start = time.process_time()
+    for tags in ("<div>", "<span>", "<p><button><i>", "<div class=sidebar>", "</b><td>", "<header>"):
+        assert "The mill turned all night." in main_text(story + tags * (300_000 // len(tags)) + "x")
+    assert time.process_time() - start < 60
+
+
+def test_nearest_vectors_reach_the_true_ones(spark):
+    import numpy as np
+    from careflow.llm.neighbor_graph import nearest
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(30, 16))
+    vectors = centres[rng.integers(0, 30, 3000)] + 0.4 * rng.normal(size=(3000, 16))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(3000, None), (3001, [0.0] * 16), (3020, [float("nan")] * 16)]
+    got = {}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for r in nearest(table, table.filter("vec_id % 20 = 0")).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    assert set(got) == set(range(0, 3000, 20))
+    hits = 0
+    for q, found in got.items():
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        assert sorted(found) == list(range(1, 21)) and all(abs(s - scores[i]) < 1e-9 for i, s in found.values())
+        hits += len({i for i, _ in found.values()} & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.95 * 20 * len(got)

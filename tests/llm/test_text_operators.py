@@ -54,6 +54,15 @@ def test_repeated_bytes(docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeats_across_the_blocks_of_a_long_text(spark):
+    rng = random.Random(6)
+    shared = "".join(rng.choices("abcdefgh", k=200))
+    texts = [(at, rng.randbytes(at // 2 - 45).hex() + shared + end, "x") for at, end in ((1 << 20, "!"), (1 << 24, "?"))]
+    texts.append((1, "0" + shared, "x"))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert got == {i: (len(t), 200, 1) for i, t, _ in texts}
+
+
 def plain_groups(texts: list[tuple]) -> dict[int, tuple[int, int]]:
     """Number of shingles and smallest linked id of each text, by comparing all pairs."""
     sets, root = {}, {}
