@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from careflow.functions.columns import count_when
+from careflow.functions.columns import count_when, format_percent, format_thousands, month_number, previous_month
 from careflow.operators.ordering import with_row_number
+from careflow.operators.relational import attach_total
 from careflow.sources.tables import load
 
 MONEY = "decimal(28,2)"
@@ -237,3 +238,44 @@ def approx_quote_quantiles(tickets: DataFrame, accuracy: int = 10000) -> DataFra
 
 def run_approx_quote_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_quote_quantiles(load(spark, root, "tickets"))
+
+
+def month_report(tickets: DataFrame, month: str = "January", year: int = 2025) -> DataFrame:
+    """Print-ready approved spend per category in one month, beside the month before.
+
+    ``spend`` and ``previous_spend`` are whole amounts with commas between thousands, ``share`` the
+    category's percentage of the month's spend, and ``all_requests`` counts the month's tickets over
+    all categories. Only director-approved amounts are spent; a missing amount is 0. Categories
+    without a ticket in both months are left out."""
+    start = F.make_date(F.lit(year), month_number(F.lit(month)), F.lit(1))
+    day = F.col("reported_on")
+    now = day >= start
+    spent = F.when(F.col("director_approval") == "Approved", F.coalesce("approved_amount", F.lit(0))).otherwise(0)
+    rows = (tickets.where((day >= previous_month(start)) & (day < previous_month(start, 1))).groupBy("category")
+            .agg(_money_sum(F.when(now, spent)).alias("spend"), _money_sum(F.when(~now, spent)).alias("before"),
+                 count_when(now).alias("requests")))
+    whole = attach_total(rows, F.struct(F.sum("spend").alias("spend"), F.sum("requests").alias("requests")), "whole")
+    share = 100 * F.col("spend").cast("double") / F.nullif(F.col("whole.spend").cast("double"), F.lit(0.0))
+    return whole.select("category", format_thousands("spend").alias("spend"), format_thousands("before").alias("previous_spend"),
+                        format_percent(F.coalesce(share, F.lit(0.0))).alias("share"), F.col("whole.requests").alias("all_requests"))
+
+
+MONTH_REPORT_SQL = """
+WITH t AS (SELECT category, reported_on >= DATE '2025-01-01' AS now,
+                  CASE WHEN director_approval = 'Approved' THEN coalesce(approved_amount, 0) ELSE 0 END AS spent
+           FROM tickets WHERE reported_on >= DATE '2024-12-01' AND reported_on < DATE '2025-02-01'),
+c AS (SELECT category, coalesce(sum(spent) FILTER (WHERE now), 0) AS spend,
+             coalesce(sum(spent) FILTER (WHERE NOT now), 0) AS before, count(*) FILTER (WHERE now) AS requests
+      FROM t GROUP BY category),
+w AS (SELECT sum(spend) AS spend, CAST(sum(requests) AS BIGINT) AS requests FROM c)
+SELECT category, format('{:,}', CAST(round_even(c.spend, 0) AS BIGINT)) AS spend,
+       format('{:,}', CAST(round_even(c.before, 0) AS BIGINT)) AS previous_spend,
+       CASE WHEN w.spend = 0 THEN '0%'
+            ELSE CAST(CAST(round_even(100 * CAST(c.spend AS DOUBLE) / CAST(w.spend AS DOUBLE), 0) AS BIGINT) AS VARCHAR) || '%' END AS share,
+       w.requests AS all_requests
+FROM c, w
+"""
+
+
+def run_month_report(spark: SparkSession, root: str, month: str = "January", year: int = 2025) -> DataFrame:
+    return month_report(load(spark, root, "tickets"), month, year)

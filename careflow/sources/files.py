@@ -1,11 +1,13 @@
 """File-folder ingestion: CSV folders whose files differ in columns and column order,
 CSV files in mixed encodings, and spreadsheet workbooks.
 
-File listing uses the ``binaryFile`` source without its content column, which Spark
-then never reads; per-file work (a header line, a workbook) runs in executors."""
+Files are listed with the ``binaryFile`` source without its content column, which Spark
+then never reads; per-file work (a header line, a workbook) runs in executors, and what it
+finds meets the files' rows in joins."""
 
 from __future__ import annotations
 
+import csv
 import io
 import os
 import posixpath
@@ -34,12 +36,6 @@ def _open(path: str):
     return filesystem.open_input_stream(inner)
 
 
-def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """(path, length) of every file under the folder; contents are not read."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-            .load(folder).select("path", "length"))
-
-
 def _open_text_source(path: str):
     """Open a file as Spark's CSV reader would see it: gzip and bzip2 are decompressed."""
     raw = _open(path)
@@ -58,41 +54,34 @@ def _first_lines(batches):
         for path in pdf["path"]:
             with _open_text_source(path) as fh:
                 line = fh.readline()
-            headers.append(line.decode("utf-8", errors="replace").rstrip("\r\n").lstrip("﻿"))
-        yield pd.DataFrame({"path": pdf["path"], "header": headers})
-
+            headers.append(next(csv.reader([line.decode("utf-8", errors="replace").rstrip("\r\n").lstrip("\ufeff")])))
+        yield pd.DataFrame({"file": pdf["file"], "header": headers})
 
-def _split_header(line: str) -> list[str]:
-    import csv
-    return next(csv.reader([line]))
 
-
-def csv_headers(spark: SparkSession, folder: str, glob: str = "*.csv*") -> list[tuple[str, list[str]]]:
-    """The header line of every CSV file, read by executors. Returns (path, columns)."""
-    files = list_files(spark, folder, glob).where(F.col("length") > 0)
-    heads = files.mapInPandas(_first_lines, "path string, header string").collect()
-    return [(r.path, _split_header(r.header)) for r in heads]
+def csv_headers(spark: SparkSession, folder: str, glob: str = "*.csv*") -> DataFrame:
+    """``file`` and ``header`` (column names) of every CSV file that is not empty, read by executors."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .load(folder).where(F.col("length") > 0).select(F.col("_metadata.file_path").alias("file"), "path"))
+    return files.mapInPandas(_first_lines, "file string, header array<string>")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv*") -> DataFrame:
     """Union all CSV files of a folder aligned by header name, never by position.
 
-    Files are grouped by their exact header; each group is read once with a schema of
-    string columns in that header's order, and groups are unioned by name. Columns a
-    file lacks are null; empty cells read as null."""
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, cols in csv_headers(spark, folder, glob):
-        groups.setdefault(tuple(cols), []).append(path)
-    if not groups:
+    Every row meets the header of its own file in a join, so any number of files is one read and
+    only the column names reach the driver. Columns a file lacks are null; empty cells read as
+    null. Where a header names a column twice, the first one counts."""
+    headers = csv_headers(spark, folder, glob)
+    names = (headers.select(F.posexplode("header").alias("place", "name")).groupBy("name")
+             .agg(F.min("place").alias("first"), F.max("place").alias("last")).orderBy("first", "name").collect())
+    if not names:
         raise FileNotFoundError(f"no CSV files under {folder}")
-    frames = []
-    for cols, paths in sorted(groups.items()):
-        schema = ", ".join(f"`{c}` string" for c in cols)
-        frames.append(spark.read.options(**READ_EXACT_CSV).schema(schema).csv(paths))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    cells = [f"_c{i}" for i in range(max(r["last"] for r in names) + 1)]
+    rows = (spark.read.options(**READ_EXACT_CSV).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+            .schema(", ".join(f"{c} string" for c in cells)).csv(folder)
+            .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file")))
+    return rows.join(headers, "file").select(*[
+        F.get("cells", (F.array_position("header", r["name"]) - 1).cast("int")).alias(r["name"]) for r in names])
 
 
 def _bare_path(p: str) -> str:
@@ -124,18 +113,20 @@ def file_encodings(spark: SparkSession, folder: str, glob: str = "*.csv") -> Dat
 
 
 def read_csv_any_encoding(spark: SparkSession, folder: str, schema: str, glob: str = "*.csv") -> DataFrame:
-    """Read headered CSV files decoding each as UTF-8 or ISO-8859-1 as its bytes say."""
-    by_encoding: dict[str, list[str]] = {}
-    for r in file_encodings(spark, folder, glob).collect():
-        by_encoding.setdefault(r.encoding, []).append(r.path)
-    frames = [spark.read.options(**READ_EXACT_CSV).option("encoding", enc).schema(schema)
-              .csv(paths) for enc, paths in sorted(by_encoding.items())]
-    if not frames:
-        raise FileNotFoundError(f"no CSV files under {folder}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Read headered CSV files decoding each as UTF-8 or ISO-8859-1 as its bytes say.
+
+    The folder is read in both encodings, and a join keeps each file's rows in its own one, so no
+    list of files passes through the driver."""
+    found = file_encodings(spark, folder, glob)
+
+    def read(encoding: str) -> DataFrame:
+        rows = (spark.read.options(**READ_EXACT_CSV).option("encoding", encoding).option("pathGlobFilter", glob)
+                .option("recursiveFileLookup", "true").schema(schema).csv(folder))
+        names = rows.columns
+        return (rows.select(F.struct(*names).alias("row"), F.col("_metadata.file_path").alias("path"))
+                .join(found.where(F.col("encoding") == encoding), "path", "left_semi").select("row.*"))
+
+    return read("UTF-8").unionByName(read("ISO-8859-1"))
 
 
 # ---------------------------------------------------------------- workbooks

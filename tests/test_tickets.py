@@ -56,3 +56,20 @@ def test_row_number_is_gap_free(spark):
     got = with_row_number(df, ["g", "id"], "rn").orderBy("rn").collect()
     assert [r.rn for r in got] == list(range(1, 1001))
     assert [(r.g, r.id) for r in got] == sorted((i % 7, i) for i in range(1000))
+
+
+def test_month_report(spark, sf001):
+    import datetime as dt
+    from decimal import Decimal
+    from careflow.plans import tickets as T
+    from tests.oracle import assert_same
+    assert_same(T.run_month_report(spark, sf001, "jaNuary"), sf001, T.MONTH_REPORT_SQL)
+    # Made-up tickets for the test: halves round to even, in amounts and in shares.
+    rows = [("a", dt.date(2025, 1, 1), "Approved", "1234567.50"), ("a", dt.date(2024, 12, 31), "Approved", "2.50"),
+            ("b", dt.date(2025, 1, 31), "Approved", "8641972.50"), ("b", dt.date(2025, 1, 9), "approved", "7"),
+            (None, dt.date(2024, 12, 1), "Approved", None), ("c", dt.date(2025, 2, 1), "Approved", "9")]
+    df = spark.createDataFrame([(c, d, s, Decimal(a) if a else None) for c, d, s, a in rows],
+                               "category string, reported_on date, director_approval string, approved_amount decimal(18,2)")
+    got = {r.category: tuple(r)[1:] for r in T.month_report(df).collect()}
+    assert got == {"a": ("1,234,568", "2", "12%", 3), "b": ("8,641,972", "0", "88%", 3), None: ("0", "0", "0%", 3)}
+    assert {r.share for r in T.month_report(df, "March").collect()} == {"0%"}
