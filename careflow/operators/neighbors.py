@@ -1,42 +1,52 @@
 """Exact k-nearest-neighbour search without comparing every test row with every
 training row.
 
-Points are projected on one unit direction u (the first principal axis of the
-training data, from one aggregation). For any x and q, |u.x - u.q| <= |x - q|, so a
-training point can only be among q's k nearest if its projection lies within r_q of
-q's, where r_q is any upper bound on q's k-th neighbour distance. The search is:
-
-1. cut the projections into ranges of about equally many training rows, with edges from a quantile
-   sketch, and take some training rows of each range as guides; a test point's distance to the
-   k-th nearest guide of its range is an upper bound r_q;
-2. join each test point with every bucket its band [u.q - r_q, u.q + r_q] touches,
-   keep candidates inside the band, compute exact distances, and keep the k nearest
-   per test point (ties by smaller training id).
-
-Buckets are parts of a range, so their number grows with the training rows while the list of edges
-does not, and a few extreme rows take up a range of their own at most. The join is an equi-join on
-the bucket number; no step enumerates all (test, train) pairs."""
+Points are projected on the training data's principal axes (from one aggregation). For any x and q
+and every axis u, |u.x - u.q| <= |x - q|, so a training point can only be among q's k nearest if all
+its projections lie within r_q of q's, where r_q is any upper bound on q's k-th neighbour distance:
+
+1. cut each axis into buckets of about equally many training rows, more of them along longer axes;
+   together they part the space into cells, whose number grows with the training rows;
+2. find r_q from the training rows in q's own cell, or from some rows of the whole table, the guides;
+3. look into every cell that the box of r_q around q touches, keep the k nearest there, and the
+   nearest of those (ties by smaller training id).
+
+A task compares the rows of one cell at a time, and only k rows per test row and cell leave it."""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
 from careflow.operators.linear import sufficient_statistics
 
-#: Ranges of projections at most, and guides of each: the table of guides is never larger.
+#: Ranges of an axis at most (further buckets are parts of a range), and guides of the whole table.
 RANGES = 500
-GUIDES = 32
+GUIDES = 1000
+#: Training rows of a cell, on average.
+CELL_ROWS = 500
+#: Distances that a task computes at once.
+_AT_ONCE = 1_000_000
 
 
-def _principal_axis(train: DataFrame, features: list[str]) -> np.ndarray:
+def _principal_axes(train: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Axes as rows, and the spread along each."""
     with_one = train.withColumn("_one", F.lit(0.0))
     _, _, _, cov, _ = sufficient_statistics(with_one, features, "_one")
     values, vectors = np.linalg.eigh(cov)
-    return vectors[:, int(np.argmax(values))]
+    return vectors.T[::-1], np.sqrt(np.maximum(values[::-1], 0))
+
+
+def _buckets_per_axis(spread: np.ndarray, cells: int) -> list[int]:
+    """Numbers of buckets that make at least ``cells`` cells, all about equally wide."""
+    out = [1] * len(spread)
+    while math.prod(out) < cells:
+        out[int(np.argmax(spread / out))] += 1
+    return out
 
 
 def _projection(u: np.ndarray, features: list[str]):
@@ -46,12 +56,11 @@ def _projection(u: np.ndarray, features: list[str]):
     return expr
 
 
-def _sq_distance(features: list[str]):
-    expr = F.lit(0.0)
-    for c in features:
-        d = F.col(f"q_{c}").cast("double") - F.col(f"t_{c}").cast("double")
-        expr = expr + d * d
-    return expr
+def _sq_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(queries), len(points)))
+    for q, t in zip(queries.T, points.T):
+        out += (q[:, None] - t) ** 2
+    return out
 
 
 def quantile_edges(df: DataFrame, column: str, ranges: int) -> list[float]:
@@ -81,41 +90,89 @@ def _with_bucket(df: DataFrame, column: str, edges: list[float], parts: int, nam
     return _with_range(df, column, edges, "_range").withColumn(name, bucket.cast("bigint")).drop("_range")
 
 
+def _nearest_in_cell(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of queries and of their k nearest points, and squared distances."""
+    order = points["t_key"].argsort(kind="stable").to_numpy()
+    x, q = np.vstack(points["t_x"].to_numpy())[order], np.vstack(queries["q_x"].to_numpy())
+    found, step = [], max(1, _AT_ONCE // len(x))
+    for i in range(0, len(q), step):
+        d2 = _sq_distances(q[i:i + step], x)
+        limit = np.partition(d2, k - 1, axis=1)[:, k - 1:k] if k < len(x) else np.inf
+        row, at = np.nonzero(d2 <= limit)
+        near = np.lexsort((at, d2[row, at], row))
+        row, at = row[near], at[near]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[kept] + i, order[at[kept]], d2[row[kept], at[kept]]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 def nearest(train: DataFrame, test: DataFrame, features: list[str], k: int, key: str = "id",
             payload: list[str] | None = None, target_per_bucket: int | None = None) -> DataFrame:
     """For each test row: its k nearest training rows as (test key, rank 1..k, train
     key, squared distance, payload columns of the training row)."""
     payload = payload or []
-    u = _principal_axis(train, features)
-    tr = train.select(F.col(key).alias("t_key"), *[F.col(c).alias(f"t_{c}") for c in features],
-                      *[F.col(c).alias(c) for c in payload]).withColumn("t_p", _projection(u, [f"t_{c}" for c in features]))
-    te = test.select(F.col(key).alias("q_key"), *[F.col(c).alias(f"q_{c}") for c in features]) \
-        .withColumn("q_p", _projection(u, [f"q_{c}" for c in features]))
+    axes, spread = _principal_axes(train, features)
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    tr = train.select(F.col(key).alias("t_key"), x.alias("t_x"), *payload, *[_projection(u, features).alias(f"p{i}") for i, u in enumerate(axes)])
+    te = (test.where(F.col(key).isNotNull())
+          .select(F.col(key).alias("q_key"), x.alias("q_x"), *[_projection(u, features).alias(f"p{i}") for i, u in enumerate(axes)]))
     n = tr.count()
     if n == 0:
         raise ValueError("no training rows")
-    buckets = max(1, n // (target_per_bucket or 4 * k))
-    edges = quantile_edges(tr, "t_p", min(buckets, RANGES))
-    parts = math.ceil(buckets / max(len(edges) - 1, 1))
-    tr_b = _with_bucket(tr, "t_p", edges, parts, "b")
-
-    # Phase 1: guides of each range, and k of the whole table for ranges with fewer than k rows.
-    pick = F.xxhash64("t_key")
-    local = (_with_range(tr, "t_p", edges)
-             .withColumn("_n", F.row_number().over(Window.partitionBy("range").orderBy(pick, "t_key")))
-             .where(F.col("_n") <= max(GUIDES, k)).drop("_n"))
-    guides = local.unionByName(tr.orderBy(pick, "t_key").limit(k).withColumn("range", F.lit(-1)))
-    guided = (_with_range(te, "q_p", edges).withColumn("range", F.explode(F.array("range", F.lit(-1)))).join(guides.drop(*payload), "range")
-              .select("q_key", "t_key", _sq_distance(features).alias("_d2")).distinct())
-    bounds = (guided.withColumn("_rank", F.row_number().over(Window.partitionBy("q_key").orderBy("_d2", "t_key")))
-              .where(F.col("_rank") == min(k, n)).select("q_key", F.sqrt("_d2").alias("r")))
-
-    # Phase 2: exact search inside each test point's band, a little wider for rounding.
+    counts = _buckets_per_axis(spread, n // (target_per_bucket or CELL_ROWS))
+    cuts = {}
+    for i, buckets in enumerate(counts):
+        if buckets > 1:
+            edges = quantile_edges(tr, f"p{i}", min(buckets, RANGES))
+            cuts[f"p{i}"] = edges, math.ceil(buckets / max(len(edges) - 1, 1))
+
+    def with_cell(df: DataFrame, names: dict[str, str]) -> DataFrame:
+        return df.withColumn("cell", F.concat_ws(",", F.lit(""), *names.values())).drop(*names.values())
+
+    def in_cells(df: DataFrame) -> DataFrame:
+        for p, (edges, parts) in cuts.items():
+            df = _with_bucket(df, p, edges, parts, f"b_{p}")
+        return with_cell(df, {p: f"b_{p}" for p in cuts})
+
+    # Of equal training rows only the k with the smallest keys can be among the nearest.
+    copy = F.row_number().over(Window.partitionBy("cell", "t_x").orderBy("t_key"))
+    points = in_cells(tr).select("cell", "t_key", "t_x", *payload).withColumn("_copy", copy).where(F.col("_copy") <= k).drop("_copy")
+    guides = np.array([r.t_x for r in tr.orderBy(F.xxhash64("t_key"), "t_key").limit(max(GUIDES, k)).select("t_x").collect()])
+
+    # The k-th distance in a test row's own cell, or to the guides, bounds that of its k nearest.
+    def bound(_, t: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
+        if q.empty:
+            return q.drop(columns="cell").assign(r=0.0)
+        known = t[["t_x"]] if len(t) >= k else pd.DataFrame({"t_x": list(guides)})
+        known = known.assign(t_key=np.arange(len(known)))
+        row, _, d2 = _nearest_in_cell(known, q, k)
+        return q.drop(columns="cell").assign(r=np.sqrt(pd.Series(d2).groupby(row).max().to_numpy()))
+
+    asked = in_cells(te)
+    types = {f.name: f.dataType.simpleString() for f in [*asked.schema, *points.schema]}
+    kept = [c for c in asked.columns if c != "cell"]
+    bounded = (points.select("cell", "t_x", "t_key").groupBy("cell").cogroup(asked.groupBy("cell"))
+               .applyInPandas(bound, ", ".join(f"{c} {types[c]}" for c in kept) + ", r double"))
+
+    # Every cell that the box touches, a little wider for rounding.
     r = F.col("r") * (1 + 1e-9) + 1e-9
-    banded = te.join(bounds, "q_key").withColumn("_low", F.col("q_p") - r).withColumn("_high", F.col("q_p") + r)
-    banded = _with_bucket(_with_bucket(banded, "_low", edges, parts, "_from"), "_high", edges, parts, "_to")
-    banded = banded.withColumn("b", F.explode(F.sequence("_from", "_to"))).drop("_low", "_high", "_from", "_to")
-    cand = banded.join(tr_b, "b").where(F.abs(F.col("t_p") - F.col("q_p")) <= r).withColumn("_d2", _sq_distance(features))
+    for p, (edges, parts) in cuts.items():
+        bounded = bounded.withColumn("_low", F.col(p) - r).withColumn("_high", F.col(p) + r)
+        bounded = _with_bucket(_with_bucket(bounded, "_low", edges, parts, "_from"), "_high", edges, parts, "_to")
+        bounded = bounded.withColumn(f"b_{p}", F.explode(F.sequence("_from", "_to"))).drop("_low", "_high", "_from", "_to")
+    sent = with_cell(bounded, {p: f"b_{p}" for p in cuts}).select("cell", "q_key", "q_x", "r")
+
+    def search(t: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
+        if t.empty or q.empty:
+            return pd.DataFrame({c: [] for c in ["q_key", "t_key", "_d2", *payload]})
+        row, at, d2 = _nearest_in_cell(t, q, k)
+        near = d2 <= (q["r"].to_numpy()[row] * (1 + 1e-9) + 1e-9) ** 2
+        found = t[["t_key", *payload]].iloc[at[near]].reset_index(drop=True)
+        return found.assign(q_key=q["q_key"].to_numpy()[row[near]], _d2=d2[near])[["q_key", "t_key", "_d2", *payload]]
+
+    cand = (points.groupBy("cell").cogroup(sent.groupBy("cell"))
+            .applyInPandas(search, ", ".join(["q_key " + types["q_key"], "t_key " + types["t_key"], "_d2 double",
+                                              *[f"`{c}` {types[c]}" for c in payload]])))
     w = Window.partitionBy("q_key").orderBy(F.col("_d2"), F.col("t_key"))
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(F.col("q_key").alias(key), "rank", F.col("t_key").alias(f"neighbor_{key}"),

@@ -50,6 +50,22 @@ def test_one_extreme_row_leaves_the_others_in_many_buckets(spark):
         assert [got[q][i] for i in (1, 2, 3)] == sorted(range(3001), key=lambda t: (abs(x[t] - x[q]), t))[:3]
 
 
+def test_few_rows_per_test_row_are_ranked(spark):
+    from careflow.operators import neighbors as N
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(6000, 3)) * [9, 8, 7]
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "id long, a double, b double, c double")
+    assert N._buckets_per_axis(np.array([9.0, 8.0, 7.0]), 27) == [3, 3, 3]
+    got = N.nearest(df.where("id >= 500"), df.where("id < 500"), ["a", "b", "c"], 3, target_per_bucket=100)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan  # Tasks keep the nearest of a cell, so that pairs are not shuffled.
+    mine = {}
+    for r in got.collect():
+        mine.setdefault(r.id, {})[r.rank] = r.neighbor_id
+    for q in range(500):
+        assert [mine[q][i] for i in (1, 2, 3)] == list(500 + np.argsort(((x[500:] - x[q]) ** 2).sum(axis=1), kind="stable")[:3])
+
+
 def test_equal_rows_have_neighbours(spark):
     from careflow.operators.neighbors import nearest
     df = spark.createDataFrame([(i, 1) for i in range(200)], "id long, v int")
