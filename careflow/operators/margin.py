@@ -4,11 +4,13 @@ The hinge's corner is rounded off over about ``width``, so that Newton's method
 over the rows gives the gradient, the curvature and a feasible point of the dual problem,
 which no classifier's objective can fall below. Training goes on, with an ever narrower rounding,
 until the objective is within ``tolerance`` of that bound; there is no number of steps after
-which it would stop short. Between passes only weights and one matrix of sums are kept, whatever
+which it would stop short. Large tables start from the weights that suit some of their rows, which
+saves most passes over all of them. Between passes only weights and one matrix of sums are kept, whatever
 the number of rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +24,8 @@ FeatureMap = Callable[[np.ndarray], np.ndarray]
 ADDING_TASKS = 4
 #: Up to this dimension a partition's sums take under 10 KB and go to the driver directly.
 DIRECT_DIMENSION = 32
+#: At least so many rows find the first weights, and each further step takes that many times more.
+FIRST_ROWS, GROWTH = 10_000, 8
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,10 @@ def _sums(train: DataFrame, w: np.ndarray, width: float, feature_map: FeatureMap
             short = 1.0 - signed @ w
             dual = 0.5 + 0.5 * np.tanh(short / (2 * width))
             rounded = width * np.logaddexp(0.0, short / width)
-            bend = (signed.T * (dual * (1 - dual) / width)) @ signed
+            # Further from the corner the curvature is below what a sum in double precision can hold.
+            near = np.abs(short) < 50 * width
+            bent = signed[near]
+            bend = (bent.T * (dual * (1 - dual) / width)[near]) @ bent
             total += np.concatenate([[np.maximum(short, 0).sum(), rounded.sum()], (dual * ~positive) @ signed,
                                      (dual * positive) @ signed, bend.ravel()])
         yield pd.DataFrame({"sums": [total.tobytes()]})
@@ -101,11 +108,11 @@ def _sums(train: DataFrame, w: np.ndarray, width: float, feature_map: FeatureMap
     return _Sums(total[0], total[1], total[2:2 + 2 * k].reshape(2, k), total[2 + 2 * k:].reshape(k, k))
 
 
-def _minimise(sums: Callable[[np.ndarray, float], _Sums], dimension: int, c: float,
-              tolerance: float) -> tuple[np.ndarray, float, float]:
-    """Weights, objective and bound, by damped Newton steps with an ever sharper corner."""
-    penalty = np.append(np.ones(dimension), 0.0)
-    w, width, bound = np.zeros(dimension + 1), 1.0, 0.0
+def _minimise(sums: Callable[[np.ndarray, float], _Sums], w: np.ndarray, width: float, c: float,
+              tolerance: float) -> tuple[np.ndarray, float, float, float]:
+    """Weights, objective, bound and last width, by damped Newton steps from ``w`` with an ever
+    sharper corner."""
+    penalty, bound = np.append(np.ones(len(w) - 1), 0.0), 0.0
     step, last = w, np.inf
     while True:
         s = sums(w, width)
@@ -113,7 +120,7 @@ def _minimise(sums: Callable[[np.ndarray, float], _Sums], dimension: int, c: flo
         objective, rounded = size + c * s.hinge, size + c * s.rounded
         bound = max(bound, _dual_bound(s.pull, c))
         if objective - bound <= tolerance * max(objective, 1e-9 * c):
-            return w, objective, bound
+            return w, objective, bound, width
         if rounded > last * (1 + 1e-9):  # The last step went too far.
             step = step / 3
             w = w - 2 * step
@@ -133,12 +140,18 @@ def fit_margin(train: DataFrame, features: Column, label: Column, dimension: int
     ``features`` is an array of numbers without nulls, ``label`` is 1 or 0, and ``dimension`` the
     length of a row after ``feature_map``. The result's objective exceeds the least possible one by
     at most ``tolerance`` of itself. Without rows, all weights are 0."""
-    penalty = np.append(np.ones(dimension), 0.0)
     rows = train.select(features.alias("x"), label.cast("int").alias("y")).persist()
     try:
-        if rows.isEmpty():
-            return MarginModel(np.zeros(dimension + 1), 0.0, 0.0, feature_map)
-        found = _minimise(lambda w, width: _sums(rows, w, width, feature_map), dimension, c, tolerance)
-        return MarginModel(*found, feature_map)
+        count, w, width = rows.count(), np.zeros(dimension + 1), 1.0
+        if not count:
+            return MarginModel(w, 0.0, 0.0, feature_map)
+        steps = int(math.log(max(count / FIRST_ROWS, 1), GROWTH))
+        for every in [GROWTH ** i for i in range(steps, 0, -1)]:
+            some = rows.where(F.pmod(F.xxhash64("x"), F.lit(every)) == 0).persist()
+            if share := some.count() / count:
+                w, _, _, width = _minimise(lambda w, width: _sums(some, w, width, feature_map), w, width, c / share, tolerance)
+            some.unpersist()
+        w, objective, bound, _ = _minimise(lambda w, width: _sums(rows, w, width, feature_map), w, width, c, tolerance)
+        return MarginModel(w, objective, bound, feature_map)
     finally:
         rows.unpersist()

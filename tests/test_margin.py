@@ -52,3 +52,20 @@ def test_repeated_rows_one_label_and_no_rows(spark):
     assert one.objective == pytest.approx(0, abs=1e-12) and {r.p for r in scored.collect()} == {1}
     none = fit_margin(_frame(spark, [], []), F.col("x"), F.col("label"), 1)
     assert not none.weights.any()
+
+
+def test_large_tables_start_from_the_weights_of_some_rows(spark, monkeypatch):
+    from careflow.operators import margin
+    monkeypatch.setattr(margin, "FIRST_ROWS", 200)
+    passes, sums = [], margin._sums
+
+    def counted(rows, *rest):
+        passes.append(rows.count())
+        return sums(rows, *rest)
+
+    monkeypatch.setattr(margin, "_sums", counted)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 3))
+    m = fit_margin(_frame(spark, x, (x @ [1, -1, 0.5] + rng.normal(size=4000) > 0).astype(int)), F.col("x"), F.col("label"), 3)
+    assert m.objective - m.bound <= 1e-3 * m.objective
+    assert 0 < passes.count(4000) < len(passes) / 2
