@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import os
 import posixpath
 import zipfile
@@ -158,8 +159,19 @@ def _cell_text(cell, shared: list[str]) -> str | None:
     return v.text
 
 
-def workbook_rows(content: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header and data rows of the first sheet of an .xlsx workbook (cell values only)."""
+def _elements(file, inside: str, name: str):
+    """Every ``name`` directly in the file's element ``inside``, one at a time and dropped after use."""
+    inside, name, parent = f"{{{_NS['m']}}}{inside}", f"{{{_NS['m']}}}{name}", None
+    for event, element in ElementTree.iterparse(file, events=("start", "end")):
+        if event == "start" and element.tag == inside:
+            parent = element
+        elif event == "end" and element.tag == name:
+            yield element
+            parent.clear()
+
+
+def workbook_rows(content: bytes):
+    """Header, then each data row, of the first sheet of an .xlsx workbook (cell values only)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
         first = wb.find("m:sheets/m:sheet", _NS)
@@ -169,33 +181,35 @@ def workbook_rows(content: bytes) -> tuple[list[str], list[list[str | None]]]:
         sheet_path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in sst.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(z.read(sheet_path))
-    grid = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            values[_column_index(ref) if ref else pos] = _cell_text(cell, shared)
-        width = max(values) + 1 if values else 0
-        grid.append([values.get(i) for i in range(width)])
-    if not grid:
-        return [], []
-    header = [h if h is not None else f"column_{i}" for i, h in enumerate(grid[0])]
-    return header, [r + [None] * (len(header) - len(r)) for r in grid[1:]]
+            with z.open("xl/sharedStrings.xml") as strings:
+                shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in _elements(strings, "sst", "si")]
+        width = None
+        with z.open(sheet_path) as sheet:
+            for row in _elements(sheet, "sheetData", "row"):
+                values: dict[int, str | None] = {}
+                for pos, cell in enumerate(row.findall("m:c", _NS)):
+                    ref = cell.get("r")
+                    values[_column_index(ref) if ref else pos] = _cell_text(cell, shared)
+                cells = [values.get(i) for i in range(max(values) + 1 if values else 0)]
+                if width is None:
+                    width = len(cells)
+                    yield [h if h is not None else f"column_{i}" for i, h in enumerate(cells)]
+                else:
+                    yield cells + [None] * (width - len(cells))
+
+
+#: Rows of a workbook that leave a task's Python process at once.
+_SHEET_ROWS = 5000
 
 
 def _parse_workbooks(batches):
     for pdf in batches:
-        paths, rows, cells = [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
-            header, data = workbook_rows(bytes(content))
-            for i, values in enumerate(data):
-                paths.append(path)
-                rows.append(i + 1)
-                cells.append({h: v for h, v in zip(header, values)})
-        yield pd.DataFrame({"source": paths, "row_no": rows, "cells": cells})
+            rows, done = workbook_rows(bytes(content)), 0
+            header = next(rows, [])
+            while cells := [dict(zip(header, values)) for values in itertools.islice(rows, _SHEET_ROWS)]:
+                yield pd.DataFrame({"source": path, "row_no": range(done + 1, done + len(cells) + 1), "cells": cells})
+                done += len(cells)
 
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
