@@ -1,8 +1,10 @@
 """Nearest neighbours by largest inner product, found by walking neighbour graphs.
 
 Vectors are dealt at random into shards of bounded size. In each shard NN-descent builds a
-graph: it starts from random neighbours and keeps replacing them with better neighbours of
-neighbours. Every query walks each shard's graph greedily, and its best finds are merged."""
+graph: it starts from random neighbours, compares the neighbours of each vector with each other
+and keeps the best that each of them has met. Every query walks each shard's graph greedily, and
+its best finds are merged. Graphs and walks compare rounded products; those that are returned come
+from the vectors as they are."""
 
 from __future__ import annotations
 
@@ -16,71 +18,104 @@ from careflow.sources.tables import load
 
 NEIGHBOURS = 20
 SHARD_VECTORS = 4000
-BLOCK_QUERIES = 5000
-DEGREE, ROUNDS = 20, 8
+BLOCK_QUERIES = 50_000
+DEGREE, ROUNDS = 20, 12
 POOL, AT_ONCE = 96, 4
+#: Bits of a row number.
+_ROW = 20
 
 
-def _best(candidates: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best distinct candidates of each row; repeated ones count once."""
-    order = np.argsort(candidates, axis=1, kind="stable")
-    candidates, scores = np.take_along_axis(candidates, order, 1), np.take_along_axis(scores, order, 1)
-    scores[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -np.inf
-    top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return np.take_along_axis(candidates, top, 1), np.take_along_axis(scores, top, 1)
+def _keys(scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One number for a score, rounded to 24 bits, and a row number; greater for greater scores."""
+    bits = scores.astype(np.float32, copy=False).view(np.int32)
+    rising = np.where(bits < 0, ~bits, bits ^ np.int32(-1 << 31)).view(np.uint32) >> np.uint32(8)
+    return (rising.astype(np.int64) << _ROW) | rows
+
+
+def _rows(keys: np.ndarray) -> np.ndarray:
+    return keys & ((1 << _ROW) - 1)
+
+
+def _best(keys: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` greatest distinct keys of each row, greatest first, then zeros."""
+    keys = np.sort(keys, axis=1)
+    keys[:, :-1][keys[:, :-1] == keys[:, 1:]] = 0
+    return np.sort(keys, axis=1)[:, ::-1][:, :k]
 
 
 def _products(left: np.ndarray, vectors: np.ndarray, index: np.ndarray) -> np.ndarray:
-    return np.einsum("qd,qkd->qk", left, vectors[index])
+    return np.matmul(vectors[index], left[:, :, None])[:, :, 0]
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, by a common factor that keeps products in its range."""
+    return (vectors / np.abs(vectors).max()).astype(np.float32)
+
+
+def _offer(near: np.ndarray, to: np.ndarray, keys: np.ndarray) -> int:
+    """Let each vector of ``to`` keep the better ones of ``keys``; how many of them changed."""
+    degree, width = near.shape[1], _ROW + 24
+    offers = np.sort((to << width) | keys)[::-1]
+    offers = offers[np.concatenate([[True], offers[1:] != offers[:-1]])]
+    to, keys = offers >> width, offers & ((1 << width) - 1)
+    first = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]]))
+    row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(to))))
+    place = np.arange(len(to)) - first[row]
+    wide = np.zeros((len(first), 2 * degree), np.int64)
+    wide[:, :degree] = near[to[first]]
+    wide[row[place < degree], degree + place[place < degree]] = keys[place < degree]
+    after = _best(wide, degree)
+    changed = np.count_nonzero((after != wide[:, :degree]).any(axis=1))
+    near[to[first]] = after
+    return changed
 
 
 def descend(vectors: np.ndarray, degree: int = DEGREE, rounds: int = ROUNDS, seed: int = 3) -> np.ndarray:
     """Each vector's neighbours in the graph, as row numbers: its nearest found, and some of
     those that have it as neighbour, so that every vector can be reached."""
     n, rng = len(vectors), np.random.default_rng(seed)
-    degree = min(degree, n)
-    near = rng.integers(0, n, (n, degree))
-    for _ in range(rounds):
+    degree, vectors = min(degree, n), _scaled(vectors)
+    start = rng.integers(0, n, (n, degree))
+    near = _best(np.where(start == np.arange(n)[:, None], 0, _keys(_products(vectors, vectors, start), start)), degree)
+    for left in range(rounds, -1, -1):
         # Those that point here, as many as fit, in random order.
         back = rng.integers(0, n, (n, degree))
         source, slot = np.repeat(np.arange(n), degree), rng.integers(0, degree, n * degree)
-        back[near.ravel(), slot] = source
-        around, before = np.concatenate([near, back], axis=1), near
-        near = near.copy()
-        for i in range(0, n, 250):
-            hop = around[i:i + 250]
-            wide = np.concatenate([hop, near[hop].reshape(len(hop), -1)], axis=1)
-            scores = _products(vectors[i:i + 250], vectors, wide)
-            scores[wide == np.arange(i, i + len(hop))[:, None]] = -np.inf
-            near[i:i + 250] = _best(wide, scores, degree)[0]
-        if np.mean(near != before) < 0.01:
-            break
-    return np.concatenate([near, back], axis=1)
-
-
-def walk(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, pool: int = POOL) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and products of the best vectors found for each query, best first.
+        back[_rows(near).ravel(), slot] = source
+        around, changed = np.concatenate([_rows(near), back], axis=1), 0
+        for i in range(0, n if left else 0, 500):
+            met = around[i:i + 500]
+            close = vectors[met]
+            keys = _keys(close @ close.transpose(0, 2, 1), met[:, None, :])
+            at, one, other = np.nonzero((keys > near[met, -1][:, :, None]) & (met[:, :, None] != met[:, None, :]))
+            if len(at):
+                changed += _offer(near, met[at, one], keys[at, one, other])
+        if changed < 0.02 * n:
+            return around
+
+
+def walk(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, pool: int = POOL) -> np.ndarray:
+    """Row numbers of the best vectors found for each query, -1 where there are no more.
 
     From evenly spread starts, each query expands the best vectors of its pool that it has not
     expanded yet, until the pool holds none."""
     n, q = len(vectors), len(queries)
-    start = np.unique(np.linspace(0, n - 1, min(n, 2 * pool)).astype(int))
-    found, scores = _best(np.tile(start, (q, 1)), _products(queries, vectors, np.tile(start, (q, 1))), pool)
+    queries, vectors = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32), _scaled(vectors)
+    start = np.unique(np.linspace(0, n - 1, min(n, 2 * POOL)).astype(int))
+    found = _best(_keys(queries @ vectors[start].T, start[None, :]), pool)
     expanded, active = np.zeros((q, n), bool), np.arange(q)
     while len(active):
         here = found[active]
-        fresh = ~expanded[active[:, None], here] & np.isfinite(scores[active])
+        fresh = ~expanded[active[:, None], _rows(here)] & (here > 0)
         active, here, fresh = active[fresh.any(1)], here[fresh.any(1)], fresh[fresh.any(1)]
         if not len(active):
             break
         first = np.argsort(~fresh, axis=1, kind="stable")[:, :AT_ONCE]
-        step = np.take_along_axis(here, first, 1)
+        step = _rows(np.take_along_axis(here, first, 1))
         expanded[active[:, None], step] = True
         ahead = graph[step].reshape(len(active), -1)
-        found[active], scores[active] = _best(
-            np.concatenate([here, ahead], axis=1),
-            np.concatenate([scores[active], _products(queries[active], vectors, ahead)], axis=1), here.shape[1])
-    return found, scores
+        found[active] = _best(np.concatenate([here, _keys(_products(queries[active], vectors, ahead), ahead)], axis=1), found.shape[1])
+    return np.where(found > 0, _rows(found), -1)
 
 
 def _search(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -91,9 +126,12 @@ def _search(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     vectors, ids, asked = np.stack(points["embedding"]), points["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     graph, parts = descend(vectors), []
     for i in range(0, len(asked), 500):
-        found, scores = walk(np.stack(queries["embedding"].iloc[i:i + 500]), vectors, graph)
-        part = pd.DataFrame({"query_id": np.repeat(asked[i:i + 500], found.shape[1]), "vec_id": ids[found].ravel(), "score": scores.ravel()})
-        part = part[np.isfinite(part["score"]) & (part["vec_id"] != part["query_id"])]
+        block = np.stack(queries["embedding"].iloc[i:i + 500])
+        found = walk(block, vectors, graph)
+        row, at = np.nonzero(found >= 0)
+        near = found[row, at]
+        part = pd.DataFrame({"query_id": asked[i:i + 500][row], "vec_id": ids[near], "score": np.einsum("nd,nd->n", block[row], vectors[near])})
+        part = part[part["vec_id"] != part["query_id"]].drop_duplicates(["query_id", "vec_id"])
         part = part.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         parts.append(part.groupby("query_id").head(NEIGHBOURS))
     return pd.concat(parts)

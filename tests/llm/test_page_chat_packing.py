@@ -124,3 +124,16 @@ def test_nearest_vectors_reach_the_true_ones(spark):
         assert sorted(found) == list(range(1, 21)) and all(abs(s - scores[i]) < 1e-9 for i, s in found.values())
         hits += len({i for i, _ in found.values()} & set(np.argsort(-scores)[:20].tolist()))
     assert hits >= 0.95 * 20 * len(got)
+
+
+def test_neighbours_of_random_vectors_are_found_fast():
+    import time
+
+    import numpy as np
+    from careflow.llm.neighbor_graph import descend, walk
+    vectors = np.random.default_rng(4).normal(size=(4000, 64))
+    start = time.process_time()
+    found = walk(vectors[:200], vectors, descend(vectors))
+    true = np.argsort(-(vectors[:200] @ vectors.T), axis=1)[:, :5]
+    assert np.mean([np.isin(t, f).mean() for t, f in zip(true, found)]) >= 0.95
+    assert time.process_time() - start < 9
