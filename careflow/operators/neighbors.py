@@ -11,7 +11,9 @@ its projections lie within r_q of q's, where r_q is any upper bound on q's k-th
 3. look into every cell that the box of r_q around q touches, keep the k nearest there, and the
    nearest of those (ties by smaller training id).
 
-A task compares the rows of one cell at a time, and only k rows per test row and cell leave it."""
+A task holds the rows of one cell, parted further into blocks, and compares a test row only with
+blocks that can hold one of its nearest. So cells can be large, a test row is sent to few of them,
+and only k rows per test row and cell leave it."""
 
 from __future__ import annotations
 
@@ -27,10 +29,11 @@ from careflow.operators.linear import sufficient_statistics
 #: Ranges of an axis at most (further buckets are parts of a range), and guides of the whole table.
 RANGES = 500
 GUIDES = 1000
-#: Training rows of a cell, on average.
-CELL_ROWS = 500
-#: Distances that a task computes at once.
-_AT_ONCE = 1_000_000
+#: Training rows of a cell, on average, and of a block within it, at most.
+CELL_ROWS = 20_000
+BLOCK_ROWS = 250
+#: Test rows that a task compares at once.
+_AT_ONCE = 2000
 
 
 def _principal_axes(train: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,19 +93,46 @@ def _with_bucket(df: DataFrame, column: str, edges: list[float], parts: int, nam
     return _with_range(df, column, edges, "_range").withColumn(name, bucket.cast("bigint")).drop("_range")
 
 
+def _blocks(x: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """``rows`` of ``x`` in blocks, halved along the longest side until they are small."""
+    if len(rows) <= BLOCK_ROWS:
+        return [rows]
+    side = int(np.argmax(np.ptp(x[rows], axis=0)))
+    half = len(rows) // 2
+    order = np.argpartition(x[rows, side], half)
+    return _blocks(x, rows[order[:half]]) + _blocks(x, rows[order[half:]])
+
+
 def _nearest_in_cell(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of queries and of their k nearest points, and squared distances."""
+    """Places of queries and of their k nearest points, and squared distances. Where queries have a
+    bound ``r``, points farther away may be missing."""
     order = points["t_key"].argsort(kind="stable").to_numpy()
-    x, q = np.vstack(points["t_x"].to_numpy())[order], np.vstack(queries["q_x"].to_numpy())
-    found, step = [], max(1, _AT_ONCE // len(x))
-    for i in range(0, len(q), step):
-        d2 = _sq_distances(q[i:i + step], x)
-        limit = np.partition(d2, k - 1, axis=1)[:, k - 1:k] if k < len(x) else np.inf
-        row, at = np.nonzero(d2 <= limit)
-        near = np.lexsort((at, d2[row, at], row))
-        row, at = row[near], at[near]
+    x, every = np.vstack(points["t_x"].to_numpy())[order], np.vstack(queries["q_x"].to_numpy())
+    bounds = (queries["r"].to_numpy() * (1 + 1e-9) + 1e-9) ** 2 if "r" in queries else np.full(len(every), np.inf)
+    blocks, found = _blocks(x, np.arange(len(x))), []
+    low, high = np.array([x[b].min(axis=0) for b in blocks]), np.array([x[b].max(axis=0) for b in blocks])
+    for i in range(0, len(every), _AT_ONCE):
+        q, limit, gap = every[i:i + _AT_ONCE], bounds[i:i + _AT_ONCE].copy(), 0.0
+        for c, least, most in zip(q.T, low.T, high.T):
+            gap = gap + np.maximum(np.maximum(least - c[:, None], c[:, None] - most), 0) ** 2
+        # The k-th distance in the closest block bounds the others.
+        closest = gap.argmin(axis=1)
+        for b in np.unique(closest):
+            if len(blocks[b]) >= k:
+                here = np.flatnonzero(closest == b)
+                d2 = np.partition(_sq_distances(q[here], x[blocks[b]]), k - 1, axis=1)[:, k - 1]
+                limit[here] = np.minimum(limit[here], d2)
+        near = []
+        for b, block in enumerate(blocks):
+            here = np.flatnonzero(gap[:, b] <= limit)
+            d2 = _sq_distances(q[here], x[block])
+            row, at = np.nonzero(d2 <= limit[here, None])
+            near.append((here[row], block[at], d2[row, at]))
+        row, at, d2 = (np.concatenate(c) for c in zip(*near))
+        best = np.lexsort((at, d2, row))
+        row, at, d2 = row[best], at[best], d2[best]
         kept = np.arange(len(row)) - np.searchsorted(row, row) < k
-        found.append((row[kept] + i, order[at[kept]], d2[row[kept], at[kept]]))
+        found.append((row[kept] + i, order[at[kept]], d2[kept]))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 

@@ -66,6 +66,23 @@ def test_few_rows_per_test_row_are_ranked(spark):
         assert [mine[q][i] for i in (1, 2, 3)] == list(500 + np.argsort(((x[500:] - x[q]) ** 2).sum(axis=1), kind="stable")[:3])
 
 
+def test_rows_are_sent_to_few_cells(spark):
+    """In many dimensions the nearest rows are far, and small cells would each be asked by most test rows."""
+    from careflow.operators import neighbors as N
+    rng = np.random.default_rng(10)
+    x = rng.integers(20, 90, size=(9000, 7))
+    names = list("abcdefg")
+    df = spark.createDataFrame([(i, *map(int, v)) for i, v in enumerate(x)], "id long, " + ", ".join(f"{c} int" for c in names))
+    got = N.nearest(df.where("id >= 300"), df.where("id < 300"), names, 5).cache()
+    mine = {}
+    for r in got.collect():
+        mine.setdefault(r.id, {})[r.rank] = r.neighbor_id
+    for q in range(300):
+        assert [mine[q][i] for i in range(1, 6)] == list(300 + np.argsort(((x[300:] - x[q]) ** 2).sum(axis=1), kind="stable")[:5])
+    spread = np.sqrt(np.linalg.eigvalsh(np.cov(x.T)))
+    assert math.prod(N._buckets_per_axis(spread, 8700 // N.CELL_ROWS)) < 5
+
+
 def test_equal_rows_have_neighbours(spark):
     from careflow.operators.neighbors import nearest
     df = spark.createDataFrame([(i, 1) for i in range(200)], "id long, v int")
