@@ -8,10 +8,11 @@ them into its row in one pass.
 A dispatch of a delivery id that is not stored yet inserts it, as an uploaded dispatch
 line does; edits of that id before its first accepted dispatch have no row to change.
 
-Only the touched deliveries form the working set; it is written as a version of a state
-table together with the number of edits per delivery it includes, so a stopped replay
-resumes from there and ends with the same table. The final deliveries table is the
-stored one with the working set merged in, plus the rows appended by accepted bookings.
+All deliveries, with the edits folded in, are written as a version of a state table together with
+the number of edits per delivery it includes, so a stopped replay resumes from there and ends with
+the same table. Wide rows are thus joined with the edits once, and what follows reads only the
+columns it needs. The final deliveries table is the last version plus the rows appended by
+accepted bookings.
 
 Replay applies each edit as an Admin user: the staff name is the edit's
 entered_by, the day is its entered date (else the day of entered_at), the site of
@@ -24,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from careflow.functions.columns import blank_missing, differs, is_missing, month_name, not_in, parse_day, utc_day
-from careflow.operators.edits import merge_changes
 from careflow.operators.ordering import with_row_number
 from careflow.operators.relational import where_key_in
 from careflow.plans.workflow import booking_candidates, uploaded_deliveries
@@ -140,30 +140,24 @@ def replay(spark: SparkSession, deliveries: DataFrame, edits: DataFrame, roster:
     keyed = _ranked(staged.drop("_first"), "delivery_id").cache()
     rounds = keyed.agg(F.max("round")).collect()[0][0] or 0
 
-    # The state names the last round included and the exact working-set version written
-    # for it, so a stop between writing a version and storing the state resumes from
-    # the version before.
+    # The state names the last round included and the exact version written for it, so a stop
+    # between writing a version and storing the state resumes from the version before.
     stored = load_state(spark, state_root)
     if stored:
-        done, work_path = stored["round"], stored["work_path"]
+        done, table = stored["round"], spark.read.schema(DELIVERIES_SCHEMA).parquet(stored["work_path"])
     else:
-        start = deliveries.join(keyed.select(F.col("delivery_id").alias("id")).distinct(), "id", "left_semi")
         new = uploaded_deliveries(inserted.select(F.col("delivery_id").alias("id"), F.col("_first.entered_at").alias("entered_at")))
-        start = start.unionByName(new, allowMissingColumns=True)
-        done, work_path = 0, publish(start, state_root + "/work")
-        store_state(spark, state_root, {"round": 0, "work_path": work_path})
-    work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
+        done, table = 0, deliveries.unionByName(new, allowMissingColumns=True)
     last = rounds if stop_after is None else min(stop_after, rounds)
     if last > done:
-        work_path = publish(fold_edits(work, keyed.where(F.col("round").between(done + 1, last))), state_root + "/work")
+        work_path = publish(fold_edits(table, keyed.where(F.col("round").between(done + 1, last))), state_root + "/work")
         store_state(spark, state_root, {"round": last, "work_path": work_path})
-        work = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
+        table = spark.read.schema(DELIVERIES_SCHEMA).parquet(work_path)
     if last < rounds:
         return None
 
-    merged = merge_changes(deliveries, work, "id", insert=True)
-    booked = replay_bookings(merged, flagged.where(F.col("stage") == "booking"), roster)
-    return merged.unionByName(booked, allowMissingColumns=True)
+    booked = replay_bookings(table, flagged.where(F.col("stage") == "booking"), roster)
+    return table.unionByName(booked, allowMissingColumns=True)
 
 
 def replay_bookings(deliveries: DataFrame, bookings: DataFrame, roster: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 from careflow.plans import replay as RP
+from careflow.sources.snapshots import snapshot_versions
 from careflow.sources.tables import load
 from tests.oracle import rows_of_spark
 
@@ -58,5 +59,7 @@ def test_a_fault_in_one_stage_leaves_the_batch_s_other_stages(spark, sf0001, scr
     changed = {row.id: row for row in out.where(F.col("modified_at") == F.lit(at)).collect()}
     assert set(changed) == {ids[0], 10**12}
     assert {row.dispatched_by for row in changed.values()} == {"Warehouse"}
+    # The wide table is joined with the edits and written once.
+    assert snapshot_versions(spark, scratch_dir + "/state/work") == [1]
     new = changed[10**12]
     assert (new.uhid, new.title, new.cycle, new.transaction_type) == ("", "", 0, "Dispatch")
