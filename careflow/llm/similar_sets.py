@@ -113,7 +113,7 @@ def _with_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Another text under the same document id is not the set that was asked for.
         sets = [(i, s) for i, s in zip(batch["set_id"], map(shingles, batch["text"])) if len(s) and _set_id(s) == i]
         yield pd.DataFrame({"set_id": pd.Series([i for i, _ in sets], dtype="int64"),
-                            "grams": pd.Series([s.astype("<u8").tobytes() for _, s in sets], dtype="object")})
+                            "grams": pd.Series([s.view(np.int64) for _, s in sets], dtype="object")})
 
 
 def _signer(buckets: int):
@@ -173,16 +173,6 @@ def _match(table: pa.Table) -> pa.Table:
                      "signature": np.concatenate([none, wide]), "n": np.concatenate([n, np.ones(len(wide), np.int64)])})
 
 
-def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch["grams_a"], batch["grams_b"]):
-            x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
-            shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-            keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
-        yield batch.loc[np.array(keep, bool), ["a", "b"]]
-
-
 def _promising(found: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``found`` that share as many signatures as similar sets must. Widely
     shared ones are not matched pair by pair: a pair has no more of them than either set."""
@@ -240,13 +230,19 @@ def _across(shared: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, first: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are alike enough; ``first`` names a document of each set."""
+    """Those of ``pairs`` (a, b) whose sets are alike enough; ``first`` names a document of each set.
+
+    Spark compares the two sets of a pair row by row: batches of pairs for Python would hold
+    thousands of sets at once."""
     involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     grams = staged(texts.join(first.join(involved, "set_id", "left_semi"), "doc_id").select("set_id", "text")
-                   .mapInPandas(_with_grams, "set_id long, grams binary").dropDuplicates(["set_id"]), "shingle-sets")
+                   .mapInPandas(_with_grams, "set_id long, grams array<long>").dropDuplicates(["set_id"]), "shingle-sets")
     left = grams.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
     right = grams.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.join(left, "a").join(right, "b").mapInPandas(_alike, "a long, b long")
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    return (pairs.join(left, "a").join(right, "b")
+            # The same as 100 * shared >= 75 * union, with one look at what is shared.
+            .filter(7 * shared >= 3 * (F.size("grams_a") + F.size("grams_b"))).select("a", "b"))
 
 
 def components(edges: DataFrame) -> DataFrame:

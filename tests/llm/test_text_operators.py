@@ -158,3 +158,16 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (remove_repeats(none), link_similar(none), find_contamination(none, items), find_secrets(none)):
         assert result.count() == 0
+
+
+def test_pairs_of_sets_are_compared_without_python_batches(spark):
+    from careflow.llm.similar_sets import _set_id, _similar, shingles
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles; of the second text 86 are the same, of the third 85: 86 / 114 is above 0.75, 85 / 115 is not.
+    texts = [" ".join(words), " ".join(words[:90] + [f"x{i}" for i in range(14)]), " ".join(words[:89] + [f"y{i}" for i in range(15)])]
+    ids = [_set_id(shingles(t)) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first = spark.createDataFrame([(s, i) for i, s in enumerate(ids)], "set_id long, doc_id long")
+    found = _similar(spark.createDataFrame([(ids[0], ids[1]), (ids[0], ids[2])], "a long, b long"), docs, first)
+    assert "MapInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(ids[0], ids[1])]
